@@ -155,10 +155,13 @@ def credit_paths_by_segment(spark: SparkSession, root: str) -> DataFrame:
 
 _DEDUP_HITS = "(SELECT DISTINCT * FROM nav_hits)"
 
-SESSION_PATHS_SQL = """
+def session_paths_sql(target: str = CREDIT_TARGET, max_hops: int = 5, month: str | None = None) -> str:
+    """Session paths in portable SQL, optionally for one ``ym`` month."""
+    in_month = f" AND ym = '{month}'" if month else ""
+    return f"""
 WITH h AS (
   SELECT DISTINCT hit_id, customer_id, session, hitnumber, screen_name FROM nav_hits
-  WHERE session IS NOT NULL AND hitnumber IS NOT NULL AND hitnumber >= 1
+  WHERE session IS NOT NULL AND hitnumber IS NOT NULL AND hitnumber >= 1{in_month}
 ), r AS (
   SELECT *, row_number() OVER (PARTITION BY customer_id, session ORDER BY hitnumber, hit_id) AS pos
   FROM h
@@ -174,10 +177,13 @@ WITH h AS (
 )
 SELECT customer_id, session, path, CAST(pos - 1 AS INTEGER) AS path_length
 FROM w
-WHERE screen_name = 'Apply for Credit 3' AND pos BETWEEN 2 AND 6
+WHERE screen_name = '{target}' AND pos BETWEEN 2 AND {max_hops + 1}
   AND coalesce(misnumbered, 0) = 0 AND nulls = 0
 """
 
+
+SESSION_PATHS_SQL = session_paths_sql()
+
 SESSION_PATH_COUNTS_SQL = f"""
 WITH p AS ({SESSION_PATHS_SQL})
 SELECT path, min(path_length) AS path_length, count(*) AS n_paths,

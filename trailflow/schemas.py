@@ -50,6 +50,20 @@ TABLES = {
 }
 
 
+def column_names(ddl: str) -> list[str]:
+    """Column names of a flat DDL column list, without needing a Spark session."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split()[0].strip("`"))
+            start = i + 1
+    return names
+
+
 def struct(ddl: str) -> StructType:
     """The ``StructType`` for a DDL column list."""
     parsed = _parse_datatype_string(ddl)

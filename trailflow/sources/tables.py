@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailflow import schemas
@@ -119,9 +119,12 @@ def write_table(
             .partitionBy(*partition_by)
             .saveAsTable(f"{database}.{table}")
         )
-    current = {f.name: f.dataType for f in spark.table(name).schema.fields}
+    # Types compare without nullability flags, which Parquet tables do not keep.
+    current = {f.name: f.dataType.simpleString() for f in spark.table(name).schema.fields}
     changed = [
-        f.name for f in df.schema.fields if f.name in current and current[f.name] != f.dataType
+        f.name
+        for f in df.schema.fields
+        if f.name in current and current[f.name] != f.dataType.simpleString()
     ]
     if changed:
         raise ValueError(f"column types differ from {database}.{table}: {changed}")
@@ -144,8 +147,3 @@ def write_table(
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     spark.catalog.refreshTable(f"{database}.{table}")
-
-
-def equal_to(column: str, value: object) -> Column:
-    """Predicate ``column = value`` for a literal value."""
-    return F.col(column) == F.lit(value)
