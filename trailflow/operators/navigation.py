@@ -129,6 +129,7 @@ def session_paths(
     number: str = "hitnumber",
     hit_id: str = "hit_id",
     screen: str = "screen_name",
+    groups: tuple[str, ...] = (),
 ) -> DataFrame:
     """Paths of 1..``max_hops`` hops from a session's first hit to ``target``.
 
@@ -137,24 +138,26 @@ def session_paths(
     (2 <= r <= max_hops + 1) showing ``target`` gives a row when positions 1..r-1 are numbered
     exactly 1..r-1 and no screen up to ``r`` is NULL. Every arrival gives a row.
 
-    Returns ``customer_id, session, path array<string>, path_length int``.
+    Returns ``customer_id, session, path array<string>, path_length int``, after any extra
+    ``groups`` columns, which split sessions further (for example by month partition).
 
     Only a prefix of each session can matter: the hits numbered 1..max_hops plus the first hit
     numbered beyond them (found with a partial aggregate), so the window never sees more than
     that prefix of a long session.
     """
+    keys = [*groups, customer, session]
     usable = hits.where(
         F.col(session).isNotNull() & F.col(number).isNotNull() & (F.col(number) >= 1)
-    ).select(customer, session, number, hit_id, screen)
+    ).select(*keys, number, hit_id, screen)
     head = usable.where(F.col(number) <= max_hops)
     beyond = (
         usable.where(F.col(number) > max_hops)
-        .groupBy(customer, session)
+        .groupBy(*keys)
         .agg(F.min(F.struct(number, hit_id, screen)).alias("_m"))
-        .select(customer, session, F.col(f"_m.{number}"), F.col(f"_m.{hit_id}"), F.col(f"_m.{screen}"))
+        .select(*keys, F.col(f"_m.{number}"), F.col(f"_m.{hit_id}"), F.col(f"_m.{screen}"))
     )
     prefix = head.unionByName(beyond)
-    w = Window.partitionBy(customer, session).orderBy(F.col(number), F.col(hit_id))
+    w = Window.partitionBy(*keys).orderBy(F.col(number), F.col(hit_id))
     repeated = F.lag(F.col(hit_id)).over(w) == F.col(hit_id)
     prefix = (
         prefix.withColumn("_copy", F.coalesce(repeated, F.lit(False)))
@@ -178,6 +181,7 @@ def session_paths(
         & (F.coalesce(F.col("_misnumbered"), F.lit(0)) == 0)
         & (F.col("_nulls") == 0)
     ).select(
+        *groups,
         F.col(customer).alias("customer_id"),
         F.col(session).alias("session"),
         F.col("path"),

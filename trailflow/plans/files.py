@@ -7,6 +7,7 @@ DataFrames; unreadable inputs go to quarantine folders.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,18 +94,33 @@ def unzip_archives(
     sha256, written``; written members are stored byte for byte under their target key.
     """
     arch = read_raw(spark, root, "archives")
-    entries = archives.zip_entries(arch, ["archive_id"])
-    expanded = archives.expand_to_prefix(entries, prefix, ["archive_id", "member_index"])
-    write_objects(
-        expanded.where("written").select("target_key", "member"), store_root, "target_key", "member"
-    )
-    bad = archives.unreadable(entries, ["archive_id"]).join(
-        arch.select("archive_id", "path"), "archive_id"
-    )
-    write_parquet(bad, quarantine, partition_by=(), mode="overwrite")
-    return expanded.select(
-        "archive_id", "member_index", "member_name", "target_key", "n_bytes", "sha256", "written"
-    )
+    # Archives are parsed once; the member report, the objects and the quarantine reuse it.
+    entries = archives.zip_entries(arch, ["archive_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        expanded = archives.expand_to_prefix(entries, prefix, ["archive_id", "member_index"])
+        write_objects(
+            expanded.where("written").select("target_key", "member"),
+            store_root,
+            "target_key",
+            "member",
+        )
+        bad = archives.unreadable(entries, ["archive_id"]).join(
+            arch.select("archive_id", "path"), "archive_id"
+        )
+        write_parquet(bad, quarantine, partition_by=(), mode="overwrite")
+        report = f"{quarantine.rstrip('/')}_members"
+        write_parquet(
+            expanded.select(
+                "archive_id", "member_index", "member_name", "target_key", "n_bytes", "sha256",
+                "written",
+            ),
+            report,
+            partition_by=(),
+            mode="overwrite",
+        )
+    finally:
+        entries.unpersist()
+    return spark.read.parquet(report)
 
 
 def unzip_to_new_store(spark: SparkSession, root: str) -> DataFrame:

@@ -155,27 +155,34 @@ def credit_paths_by_segment(spark: SparkSession, root: str) -> DataFrame:
 
 _DEDUP_HITS = "(SELECT DISTINCT * FROM nav_hits)"
 
-def session_paths_sql(target: str = CREDIT_TARGET, max_hops: int = 5, month: str | None = None) -> str:
-    """Session paths in portable SQL, optionally for one ``ym`` month."""
+def session_paths_sql(
+    target: str = CREDIT_TARGET,
+    max_hops: int = 5,
+    month: str | None = None,
+    by_month: bool = False,
+) -> str:
+    """Session paths in portable SQL, for one ``ym`` month or separately per month."""
     in_month = f" AND ym = '{month}'" if month else ""
+    part = "ym, customer_id, session" if by_month else "customer_id, session"
+    ym = ", ym" if by_month else ""
     return f"""
 WITH h AS (
-  SELECT DISTINCT hit_id, customer_id, session, hitnumber, screen_name FROM nav_hits
+  SELECT DISTINCT hit_id, customer_id, session, hitnumber, screen_name{ym} FROM nav_hits
   WHERE session IS NOT NULL AND hitnumber IS NOT NULL AND hitnumber >= 1{in_month}
 ), r AS (
-  SELECT *, row_number() OVER (PARTITION BY customer_id, session ORDER BY hitnumber, hit_id) AS pos
+  SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY hitnumber, hit_id) AS pos
   FROM h
 ), w AS (
   SELECT *,
-    sum(CASE WHEN hitnumber <> pos THEN 1 ELSE 0 END) OVER (PARTITION BY customer_id, session
+    sum(CASE WHEN hitnumber <> pos THEN 1 ELSE 0 END) OVER (PARTITION BY {part}
         ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS misnumbered,
-    sum(CASE WHEN screen_name IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY customer_id, session
+    sum(CASE WHEN screen_name IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY {part}
         ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nulls,
-    list(screen_name) OVER (PARTITION BY customer_id, session
+    list(screen_name) OVER (PARTITION BY {part}
         ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS path
   FROM r
 )
-SELECT customer_id, session, path, CAST(pos - 1 AS INTEGER) AS path_length
+SELECT customer_id, session, path, CAST(pos - 1 AS INTEGER) AS path_length{ym}
 FROM w
 WHERE screen_name = '{target}' AND pos BETWEEN 2 AND {max_hops + 1}
   AND coalesce(misnumbered, 0) = 0 AND nulls = 0
