@@ -8,8 +8,14 @@ machine-local temporary folder: when the setting is missing the caller must prov
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Largest row count a derived lookup table may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -30,12 +36,53 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/trailflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder and return a plan that reads it back.
+def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and return a plan reading it.
+
+    Used by iterative operators whose plans would otherwise grow with every iteration. The
+    table survives the loss of any executor, and writing it runs the plan once (an eager
+    reliable checkpoint runs it twice: once to count, once to write).
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, f"lineage-{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
+
+    The row count is measured (one job), so the broadcast side has a proven size; larger
+    tables fall back to a shuffle join. Materialise ``df`` first if it is expensive.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the duration of a block, then restore the previous values."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def small_iterations(work_bound: int, work_per_partition: int = 1_000_000) -> dict[str, str]:
+    """Settings for loops of many small jobs, each touching at most ``work_bound`` rows.
 
-    Used by iterative operators whose plans would otherwise grow with every iteration.
+    Re-planning every tiny stage at run time costs more than it saves there, and the shuffle
+    width follows the bound (one partition per ``work_per_partition`` rows), so a loop over a
+    few thousand rows runs a few tasks per stage while a large graph still spreads out.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+    partitions = max(1, min(4096, work_bound // work_per_partition + 1))
+    return {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
