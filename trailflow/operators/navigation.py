@@ -78,7 +78,7 @@ def customer_transitions(
     linked = next_in_sequence(
         hits.select(customer, order, hit_id, screen),
         keys=[customer],
-        order=[F.col(order).asc(), F.col(hit_id).asc()],
+        order=[order, hit_id],
         block=numeric_block(order, BLOCK_SIZE),
         carry=[screen],
         distinct_on=hit_id,
@@ -106,7 +106,7 @@ def session_transitions(
     linked = next_in_sequence(
         hits.select(customer, session, number, hit_id, screen),
         keys=[customer, session],
-        order=[F.col(number).asc_nulls_first(), F.col(hit_id).asc()],
+        order=[number, hit_id],
         block=numeric_block(number, BLOCK_SIZE, nulls_first=True),
         carry=[screen],
         distinct_on=hit_id,

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 _BLOCK = "_block"
 _HEAD = "_head"
 _NEXT_HEAD = "_next_head"
-_FIRST = "_first_in_block"
 
 
 def numeric_block(order_col: str, size: int, nulls_first: bool = True) -> Column:
@@ -31,7 +30,7 @@ def numeric_block(order_col: str, size: int, nulls_first: bool = True) -> Column
 def next_in_sequence(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     block: Column,
     carry: Sequence[str],
     output: str = "next",
@@ -39,8 +38,8 @@ def next_in_sequence(
 ) -> DataFrame:
     """Add struct column ``output`` holding the ``carry`` columns of each row's successor.
 
-    Rows are grouped by ``keys`` (NULL keys form their own group) and ordered by ``order``, which
-    must be a total order. ``block`` must be non-decreasing along ``order`` within a key; rows of
+    Rows are grouped by ``keys`` (NULL keys form their own group) and ordered by the ``order``
+    columns ascending, NULLs first (Spark's default), which must give a total order. ``block`` must be non-decreasing along ``order`` within a key; rows of
     one key and block are windowed together. ``output`` is NULL for the last row of a key.
 
     When ``distinct_on`` names a column that ends ``order``, rows repeating its value next to
@@ -50,7 +49,7 @@ def next_in_sequence(
     keys = list(keys)
     carried = F.struct(*[F.col(c) for c in carry])
     x = df.withColumn(_BLOCK, block)
-    w = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    w = Window.partitionBy(*keys, _BLOCK).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     if distinct_on is not None:
         repeated = F.lag(F.col(distinct_on)).over(w) == F.col(distinct_on)
         x = (
@@ -58,13 +57,27 @@ def next_in_sequence(
             .where(~F.col("_copy"))
             .drop("_copy")
         )
-    x = x.withColumn(output, F.lead(carried).over(w)).withColumn(
-        _FIRST, F.row_number().over(w) == 1
-    )
+    x = x.withColumn(output, F.lead(carried).over(w))
 
-    heads = x.where(F.col(_FIRST)).select(*keys, _BLOCK, carried.alias(_HEAD))
+    # First row of every (key, block), found with a map-side partial aggregate on the input:
+    # the minimum of the order columns followed by the carried values. Replayed copies are
+    # identical, so they do not change the minimum.
+    order_cols = [f"_o{i}" for i in range(len(order))]
+    firsts = (
+        df.withColumn(_BLOCK, block)
+        .select(
+            *keys,
+            _BLOCK,
+            # (is not NULL, value) sorts NULL first, as the window does.
+            *[F.struct(F.col(c).isNotNull(), F.col(c)).alias(n) for c, n in zip(order, order_cols)],
+            carried.alias(_HEAD),
+        )
+        .groupBy(*keys, _BLOCK)
+        .agg(F.min(F.struct(*order_cols, _HEAD)).alias("_first"))
+        .select(*keys, _BLOCK, F.col(f"_first.{_HEAD}").alias(_HEAD))
+    )
     links = (
-        heads.withColumn(
+        firsts.withColumn(
             _NEXT_HEAD, F.lead(_HEAD).over(Window.partitionBy(*keys).orderBy(_BLOCK))
         )
         .where(F.col(_NEXT_HEAD).isNotNull())
@@ -75,10 +88,11 @@ def next_in_sequence(
     inner = x.where(F.col(output).isNotNull())
     tails = x.where(F.col(output).isNull())
     cond = [tails[k].eqNullSafe(links[f"_link_{i}"]) for i, k in enumerate(keys)]
-    cond.append(tails[_BLOCK] == links["_link_block"])
+    cond.append(tails[_BLOCK].eqNullSafe(links["_link_block"]))
     stitched = (
         tails.join(links, on=cond, how="left")
         .withColumn(output, F.col(_NEXT_HEAD))
         .select(*x.columns)
     )
-    return inner.unionByName(stitched).drop(_BLOCK, _FIRST)
+    return inner.unionByName(stitched).drop(_BLOCK)
+
