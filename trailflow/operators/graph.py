@@ -50,8 +50,9 @@ def _hops_to_target(edges: DataFrame, target: str, max_iterations: int) -> DataF
             .join(reached.select("screen"), "screen", "left_anti")
             .withColumn("hops", F.lit(k).cast("int"))
         )
-        step = cut_lineage(step, "hops")
-        if step.isEmpty():
+        found = Observation(f"hops-{k}")
+        step = cut_lineage(step.observe(found, F.count(F.lit(1)).alias("n")), "hops")
+        if not found.get.get("n"):
             break
         levels.append(step)
         reached = levels[0]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ SESSION_BUCKETS = 64
 
 
 def land_hits(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Append hit files that arrived since the last committed run to ``target`` by ``ym``.
 
@@ -39,7 +40,7 @@ def land_hits(
 
 
 def dedupe_hit_stream(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Emit every hit id once, at its first arrival; later replays are dropped.
 
@@ -67,7 +68,7 @@ def refresh_month_paths(
     checkpoint: str,
     target_screen: str,
     max_hops: int = 5,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep ``target`` equal to the session paths of each month over all arrived hits.
 
@@ -120,7 +121,7 @@ def maintain_session_results(
     checkpoint: str,
     compute: Callable[[DataFrame], DataFrame],
     result_ddl: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Recompute ``compute(hits)`` for every session a micro-batch touches.
 
@@ -133,43 +134,61 @@ def maintain_session_results(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sessions = batch.where(F.col("session").isNotNull())
-        (
-            sessions.withColumn("bucket", _session_bucket())
-            .withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch")
-            .parquet(landed)
-        )
-        touched = sessions.select("customer_id", "session").distinct()
-        buckets = [r.b for r in touched.select(_session_bucket().alias("b")).distinct().collect()]
-        if not buckets:
-            return
-        hits = (
-            spark.read.schema(f"{schemas.NAV_HITS}, bucket int, batch bigint")
-            .parquet(landed)
-            .where(F.col("bucket").isin(buckets))
-            .join(touched, ["customer_id", "session"], "left_semi")
-        )
-        rows = compute(hits).withColumn("_marker", F.lit(False))
-        names = schemas.column_names(result_ddl)
-        markers = touched.select(
-            "customer_id",
-            "session",
-            *[F.lit(None).cast(schemas.struct(result_ddl)[n].dataType).alias(n) for n in names],
-            F.lit(True).alias("_marker"),
-        )
-        (
-            rows.select("customer_id", "session", *names, "_marker")
-            .unionByName(markers)
-            .write.mode("overwrite")
-            .parquet(batch_folder(snapshots, batch_id))
-        )
+        # The batch is read three times below; keep it for the duration of the handler.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _recompute_sessions(spark, batch, batch_id, landed, snapshots, compute, result_ddl)
+        finally:
+            batch.unpersist()
 
     run_batches(file_stream(spark, source, schemas.NAV_HITS, max_files_per_trigger), handle, checkpoint)
 
 
+def _recompute_sessions(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    landed: str,
+    snapshots: str,
+    compute: Callable[[DataFrame], DataFrame],
+    result_ddl: str,
+) -> None:
+    """Land one batch and write the snapshot of every session it touches."""
+    sessions = batch.where(F.col("session").isNotNull())
+    (
+        sessions.withColumn("bucket", _session_bucket())
+        .withColumn("batch", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket", "batch")
+        .parquet(landed)
+    )
+    touched = sessions.select("customer_id", "session").distinct()
+    buckets = [r.b for r in touched.select(_session_bucket().alias("b")).distinct().collect()]
+    if not buckets:
+        return
+    hits = (
+        spark.read.schema(f"{schemas.NAV_HITS}, bucket int, batch bigint")
+        .parquet(landed)
+        .where(F.col("bucket").isin(buckets))
+        .join(touched, ["customer_id", "session"], "left_semi")
+    )
+    rows = compute(hits).withColumn("_marker", F.lit(False))
+    names = schemas.column_names(result_ddl)
+    markers = touched.select(
+        "customer_id",
+        "session",
+        *[F.lit(None).cast(schemas.struct(result_ddl)[n].dataType).alias(n) for n in names],
+        F.lit(True).alias("_marker"),
+    )
+    (
+        rows.select("customer_id", "session", *names, "_marker")
+        .unionByName(markers)
+        .write.mode("overwrite")
+        .parquet(batch_folder(snapshots, batch_id))
+    )
+
+
 def latest_session_results(spark: SparkSession, snapshots: str, result_ddl: str) -> DataFrame:
     """Current per-session results: the rows of each session's latest snapshot."""
     snap = spark.read.schema(

@@ -23,7 +23,7 @@ ROLLUP_DDL = (
 
 
 def maintain_cost_rollup(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Monthly totals by service, account and currency, kept current as line items arrive.
 
@@ -52,7 +52,7 @@ def publish_outbox_stream(
     reports: str,
     checkpoint: str,
     client_factory: Callable[[], Client],
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Publish accepted outbox messages as they arrive, at least once each.
 
@@ -90,7 +90,7 @@ def expand_archive_stream(
     store_root: str,
     checkpoint: str,
     prefix: str = "unzipped/",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Expand zip uploads as they arrive; returns (current member report, quarantine).
 
