@@ -28,8 +28,9 @@ def test_publish_reference_example(spark, scratch_dir):
 
 def test_publish_refuses_null_and_surfaces_client_errors(spark, scratch_dir):
     nulls = spark.createDataFrame([(1, None)], "msg_id bigint, message string")
-    with pytest.raises(ValueError):
+    with pytest.raises(Exception, match="messages must not be NULL"):
         publish(nulls, folder_clients(scratch_dir), destination=None, fixed_destination="t")
+    assert not os.path.exists(os.path.join(scratch_dir, "t"))
 
     class Broken:
         def send(self, destination, message, message_id):

@@ -68,12 +68,18 @@ def download_report(fetched: DataFrame) -> DataFrame:
 
 def download_to_buckets(spark: SparkSession, root: str, store_root: str) -> DataFrame:
     """Download every request, store successful bodies unchanged, report every request."""
-    report = download_report(fetched_requests(spark, root))
-    stored = report.where("stored").select(
-        F.concat_ws("/", "bucket", "key").alias("object"), F.col("body")
-    )
-    write_objects(stored, store_root, key="object", content="body")
-    return report.drop("body")
+    report = download_report(fetched_requests(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = report.where("stored").select(
+            F.concat_ws("/", "bucket", "key").alias("object"), F.col("body")
+        )
+        # At most one stored request per bucket and key, by construction of the report.
+        write_objects(stored, store_root, key="object", content="body", check_unique=False)
+        outcome = f"{store_root.rstrip('/')}_report"
+        write_parquet(report.drop("body"), outcome, partition_by=(), mode="overwrite")
+    finally:
+        report.unpersist()
+    return spark.read.parquet(outcome)
 
 
 def download_to_new_store(spark: SparkSession, root: str) -> DataFrame:
@@ -98,11 +104,13 @@ def unzip_archives(
     entries = archives.zip_entries(arch, ["archive_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         expanded = archives.expand_to_prefix(entries, prefix, ["archive_id", "member_index"])
+        # Only the last member per target key is written, so keys are unique.
         write_objects(
             expanded.where("written").select("target_key", "member"),
             store_root,
             "target_key",
             "member",
+            check_unique=False,
         )
         bad = archives.unreadable(entries, ["archive_id"]).join(
             arch.select("archive_id", "path"), "archive_id"

@@ -79,20 +79,22 @@ def publish(
 ) -> None:
     """Send every row's ``message`` to its ``destination`` column (or ``fixed_destination``).
 
-    NULL messages are refused before anything is sent. A client error fails the task; Spark
-    retries it and the job fails if the error persists, so no message is silently skipped.
+    A partition holding a NULL message fails before it sends anything. A client error fails
+    the task; Spark retries it and the job fails if the error persists, so no message is
+    silently skipped.
     """
     if (destination is None) == (fixed_destination is None):
         raise ValueError("give exactly one of destination or fixed_destination")
-    if not df.where(F.col(message).isNull()).isEmpty():
-        raise ValueError("messages must not be NULL")
     dest = F.col(destination) if destination else F.lit(fixed_destination)
     rows = df.select(dest.alias("_dest"), F.col(message).alias("_msg"), F.col(message_id).alias("_id"))
 
     def send_all(part: Iterable) -> None:
+        rows = list(part)
+        if any(row["_msg"] is None for row in rows):
+            raise ValueError("messages must not be NULL")
         client = client_factory()
         try:
-            for row in part:
+            for row in rows:
                 client.send(row["_dest"], row["_msg"], row["_id"])
         finally:
             client.close()

@@ -86,21 +86,33 @@ def _filesystem(root: str):
     return pafs.FileSystem.from_uri(root)
 
 
-def write_objects(df: DataFrame, root: str, key: str = "key", content: str = "content") -> None:
+def _escapes(key: str) -> bool:
+    return key.startswith("/") or ".." in key.split("/")
+
+
+def write_objects(
+    df: DataFrame,
+    root: str,
+    key: str = "key",
+    content: str = "content",
+    check_unique: bool = True,
+) -> None:
     """Store each row's bytes unchanged at ``root/<key>``; NULL content is stored as empty.
 
-    Keys must be relative and stay inside ``root``, and each key may appear once.
+    Keys must be relative and stay inside ``root``; each task checks its own keys before it
+    writes anything, and a bad key fails the job. With ``check_unique`` a separate aggregate
+    rejects repeated keys first; callers whose keys are unique by construction skip it.
     """
-    bad = df.where(
-        F.col(key).isNull() | F.col(key).startswith("/") | F.array_contains(F.split(key, "/"), "..")
-    )
-    if not bad.isEmpty():
-        raise ValueError("object keys must be relative and stay inside the root folder")
-    dupes = df.groupBy(key).count().where(F.col("count") > 1)
-    if not dupes.isEmpty():
-        raise ValueError("each object key may be written once")
+    if check_unique:
+        dupes = df.groupBy(key).count().where(F.col("count") > 1)
+        if not dupes.isEmpty():
+            raise ValueError("each object key may be written once")
 
     def store(rows) -> None:
+        rows = list(rows)
+        bad = [r[key] for r in rows if r[key] is None or _escapes(r[key])]
+        if bad:
+            raise ValueError(f"object keys must stay inside the root folder: {bad[:3]}")
         fs, base = _filesystem(root)
         made = set()
         for row in rows:

@@ -126,6 +126,7 @@ def expand_archive_stream(
                 store_root,
                 "target_key",
                 "member",
+                check_unique=False,
             )
         finally:
             entries.unpersist()
