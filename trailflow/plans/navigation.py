@@ -80,12 +80,25 @@ def credit_path_entry_edges(
 
 
 def credit_path_counts(spark: SparkSession, root: str) -> DataFrame:
-    """How often each session path to the credit application occurs."""
-    return credit_session_paths(spark, root).groupBy("path").agg(
+    """How often each session path to the credit application occurs.
+
+    Counted in two aggregations (per path and customer, then per path) rather than with
+    distinct aggregates, so every step combines map-side.
+    """
+    per_customer = (
+        credit_session_paths(spark, root)
+        .groupBy("path", "customer_id")
+        .agg(
+            F.first("path_length").alias("path_length"),
+            F.count(F.lit(1)).alias("n_paths"),
+            F.count_distinct("session").alias("n_sessions"),
+        )
+    )
+    return per_customer.groupBy("path").agg(
         F.first("path_length").alias("path_length"),
-        F.count(F.lit(1)).alias("n_paths"),
-        F.count_distinct("customer_id", "session").alias("n_sessions"),
-        F.count_distinct("customer_id").alias("n_customers"),
+        F.sum("n_paths").alias("n_paths"),
+        F.sum("n_sessions").alias("n_sessions"),
+        F.count(F.lit(1)).alias("n_customers"),
     )
 
 
@@ -140,14 +153,15 @@ def credit_paths_by_segment(spark: SparkSession, root: str) -> DataFrame:
     holders = read_raw(spark, root, "account_holders").select(
         F.col("holder_id").alias("customer_id"), "segment"
     )
-    return (
+    per_customer = (
         credit_session_paths(spark, root)
-        .join(holders, "customer_id", "left")
+        .groupBy("path", "customer_id")
+        .agg(F.count(F.lit(1)).alias("n_paths"))
+    )
+    return (
+        per_customer.join(holders, "customer_id", "left")
         .groupBy("segment", "path")
-        .agg(
-            F.count(F.lit(1)).alias("n_paths"),
-            F.count_distinct("customer_id").alias("n_customers"),
-        )
+        .agg(F.sum("n_paths").alias("n_paths"), F.count(F.lit(1)).alias("n_customers"))
     )
 
 
