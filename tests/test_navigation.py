@@ -106,3 +106,9 @@ def test_session_paths_on_odd_rows(spark, data_dir):
     odd = f"{data_dir}/odd"
     assert_matches(plans.credit_session_paths(spark, odd), odd, plans.SESSION_PATHS_SQL)
     assert_matches(plans.customer_transitions(spark, odd), odd, plans.CUSTOMER_TRANSITIONS_SQL)
+
+
+def test_hot_customer_share_matches_sql(spark, sf01, data_dir):
+    assert_matches(plans.hot_customer_share(spark, sf01), sf01, plans.HOT_CUSTOMER_SHARE_SQL)
+    odd = f"{data_dir}/odd"
+    assert_matches(plans.hot_customer_share(spark, odd), odd, plans.HOT_CUSTOMER_SHARE_SQL)

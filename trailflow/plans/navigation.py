@@ -7,7 +7,7 @@ DataFrame. The ``*_SQL`` constants state the same results in portable SQL over t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailflow.operators import navigation as nav
@@ -165,6 +165,28 @@ def credit_paths_by_segment(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def hot_customer_share(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` customers with most hits, with their sessions and share of all hits.
+
+    Shared logins (a kiosk) and bots show up here before they distort journey reports. Counts
+    are partial aggregates per customer; only the total and the top ``k`` rows leave Spark.
+    """
+    unique = nav.dedupe_hits(hits(spark, root).select("hit_id", "customer_id", "session"))
+    per_customer = unique.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_hits"), F.count_distinct("session").alias("n_sessions")
+    )
+    total = unique.count()
+    ordered = [F.col("n_hits").desc(), F.col("customer_id").asc()]
+    top = per_customer.orderBy(*ordered).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*ordered)).cast("int").alias("rank"),
+        "customer_id",
+        "n_hits",
+        "n_sessions",
+        (F.col("n_hits") / F.lit(max(total, 1))).cast("double").alias("hit_share"),
+    )
+
+
 # Reference statements in portable SQL over the raw tables.
 
 _DEDUP_HITS = "(SELECT DISTINCT * FROM nav_hits)"
@@ -299,3 +321,15 @@ SELECT ym, strftime(hit_ts, '%Y%m') AS event_month, count(*) AS n_hits,
          AS n_late
 FROM {_DEDUP_HITS} GROUP BY ym, event_month
 """
+
+HOT_CUSTOMER_SHARE_SQL = f"""
+WITH u AS {_DEDUP_HITS},
+c AS (
+  SELECT customer_id, count(*) AS n_hits, count(DISTINCT session) AS n_sessions FROM u
+  GROUP BY customer_id
+)
+SELECT CAST(row_number() OVER (ORDER BY n_hits DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, n_hits, n_sessions,
+       CAST(n_hits AS DOUBLE) / (SELECT count(*) FROM u) AS hit_share
+FROM c ORDER BY n_hits DESC, customer_id LIMIT 20
+"""
