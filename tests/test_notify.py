@@ -20,7 +20,7 @@ def _delivered(root: str, destination: str) -> list[dict]:
     return out
 
 
-def test_publish_reference_example(spark, scratch_dir):
+def test_publish_two_messages(spark, scratch_dir):
     df = spark.createDataFrame([("message1",), ("message2",)], "message string").selectExpr("message", "monotonically_increasing_id() AS msg_id")
     publish(df, folder_clients(scratch_dir), destination=None, fixed_destination="topic-a")
     assert sorted(m["message"] for m in _delivered(scratch_dir, "topic-a")) == ["message1", "message2"]

@@ -13,7 +13,7 @@ from tests.oracle import assert_matches
 PEOPLE = "id bigint, name string, age bigint"
 
 
-def test_reference_examples(spark):
+def test_basic_table_helpers(spark):
     df = spark.createDataFrame([(1, "John", 25), (2, "Jane", 30)], PEOPLE)
     assert checks.columns_match(df, ["id", "name", "age"])
     renamed = shaping.rename(df, {"id": "user_id", "name": "user_name"})

@@ -179,7 +179,7 @@ def downloaded_archive_members(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference statement in portable SQL over the raw tables: the download report.
+# The download report stated in portable SQL over the raw tables (checked by the tests).
 
 URL_DOWNLOAD_REPORT_SQL = """
 WITH r AS (

@@ -109,5 +109,5 @@ def hits_to_new_catalog_table(spark: SparkSession, root: str) -> DataFrame:
     return write_hits_table(spark, root, "landing", table, path)
 
 
-# Reference statement: a fresh sink read back holds exactly the raw hits.
+# A fresh sink read back holds exactly the raw hits.
 HITS_READ_BACK_SQL = "SELECT * FROM nav_hits"

@@ -187,7 +187,7 @@ def hot_customer_share(spark: SparkSession, root: str, k: int = 20) -> DataFrame
     )
 
 
-# Reference statements in portable SQL over the raw tables.
+# The same results stated in portable SQL over the raw tables (checked by the tests).
 
 _DEDUP_HITS = "(SELECT DISTINCT * FROM nav_hits)"
 

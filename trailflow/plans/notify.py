@@ -91,7 +91,7 @@ def conversion_alerts_to_new_folder(spark: SparkSession, root: str) -> DataFrame
     return conversion_alerts(spark, root, folder_clients(fresh_path(spark, "alerts")))
 
 
-# Reference statements in portable SQL over the raw tables.
+# The same results stated in portable SQL over the raw tables (checked by the tests).
 
 OUTBOX_TOPIC_PUBLISH_SQL = """
 SELECT msg_id, topic,

@@ -168,7 +168,7 @@ def clean_hits(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-# Reference statements in portable SQL over the raw tables.
+# The same results stated in portable SQL over the raw tables (checked by the tests).
 
 SELECT_COLUMNS_SQL = "SELECT holder_id, full_name FROM account_holders"
 
