@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailflow.functions.paths import escapes_root, prefixed_key
+from trailflow.runtime import ship_package
 
 ENTRY_FIELDS = (
     "readable boolean, member_index int, member_name string, is_dir boolean, "
@@ -54,6 +55,7 @@ def zip_entries(
     ``readable`` false and NULL entry fields; a readable empty archive gives no rows. Nested
     archives are left as bytes.
     """
+    ship_package(df.sparkSession)
     keys = list(keys)
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema)
     schema = f"{key_schema}, {ENTRY_FIELDS}"

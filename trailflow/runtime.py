@@ -86,3 +86,42 @@ def small_iterations(work_bound: int, work_per_partition: int = 1_000_000) -> di
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(partitions),
     }
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``trailflow`` importable by the executors' Python workers, once per context.
+
+    Operators that run Python on executors (zip reading, object writes, message clients, fetch
+    functions) call this first. The package is zipped into the shared work folder and added
+    with ``addPyFile``, so it reaches every executor whatever the workers' own path holds.
+    """
+    import io
+    import os
+    import zipfile
+
+    import pyarrow.fs as pafs
+
+    sc = spark.sparkContext
+    context = f"{sc.applicationId}"
+    if context in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, names in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    arc = os.path.join("trailflow", os.path.relpath(full, package_dir))
+                    zf.write(full, arc)
+    target = f"{fresh_path(spark, 'pyfiles')}/trailflow.zip"
+    fs, path = pafs.FileSystem.from_uri(target)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(context)

@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailflow.runtime import ship_package
+
 
 class Client(Protocol):
     def send(self, destination: str, message: str, message_id: object) -> None: ...
@@ -85,6 +87,7 @@ def publish(
     """
     if (destination is None) == (fixed_destination is None):
         raise ValueError("give exactly one of destination or fixed_destination")
+    ship_package(df.sparkSession)
     dest = F.col(destination) if destination else F.lit(fixed_destination)
     rows = df.select(dest.alias("_dest"), F.col(message).alias("_msg"), F.col(message_id).alias("_id"))
 

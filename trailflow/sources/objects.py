@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailflow.functions.paths import is_web_url
+from trailflow.runtime import ship_package
 
 FETCHED = "status int, body binary, error string"
 
@@ -60,6 +61,7 @@ def fetch_with(
     Rows keep their columns and gain ``status, body, error``. Spread requests over partitions
     first (``repartition``) to fetch in parallel.
     """
+    ship_package(requests.sparkSession)
     schema = f"{requests.schema.simpleString()[len('struct<'):-1]}, {FETCHED}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,6 +105,7 @@ def write_objects(
     writes anything, and a bad key fails the job. With ``check_unique`` a separate aggregate
     rejects repeated keys first; callers whose keys are unique by construction skip it.
     """
+    ship_package(df.sparkSession)
     if check_unique:
         dupes = df.groupBy(key).count().where(F.col("count") > 1)
         if not dupes.isEmpty():
