@@ -141,30 +141,24 @@ def session_paths(
     Returns ``customer_id, session, path array<string>, path_length int``, after any extra
     ``groups`` columns, which split sessions further (for example by month partition).
 
-    Only a prefix of each session can matter: the hits numbered 1..max_hops plus the first hit
-    numbered beyond them (found with a partial aggregate), so the window never sees more than
-    that prefix of a long session.
+    Only the first ``max_hops + 1`` positions of a session can matter. The position limit is
+    planned as a window group limit that also runs before the shuffle, so however long a
+    session is, each task sends at most that many positions of it.
     """
     keys = [*groups, customer, session]
-    usable = hits.where(
+    prefix = hits.where(
         F.col(session).isNotNull() & F.col(number).isNotNull() & (F.col(number) >= 1)
     ).select(*keys, number, hit_id, screen)
-    head = usable.where(F.col(number) <= max_hops)
-    beyond = (
-        usable.where(F.col(number) > max_hops)
-        .groupBy(*keys)
-        .agg(F.min(F.struct(number, hit_id, screen)).alias("_m"))
-        .select(*keys, F.col(f"_m.{number}"), F.col(f"_m.{hit_id}"), F.col(f"_m.{screen}"))
-    )
-    prefix = head.unionByName(beyond)
     w = Window.partitionBy(*keys).orderBy(F.col(number), F.col(hit_id))
+    # Replayed copies share a dense rank, so the rank is the hit's position; the rank limit
+    # is applied map-side too, capping what each session sends through the shuffle.
+    ranked = prefix.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= max_hops + 1)
     repeated = F.lag(F.col(hit_id)).over(w) == F.col(hit_id)
-    prefix = (
-        prefix.withColumn("_copy", F.coalesce(repeated, F.lit(False)))
+    ranked = (
+        ranked.withColumn("_copy", F.coalesce(repeated, F.lit(False)))
         .where(~F.col("_copy"))
         .drop("_copy")
     )
-    ranked = prefix.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_hops + 1)
     upto = w.rowsBetween(-max_hops, Window.currentRow)
     before = w.rowsBetween(-max_hops, -1)
     ranked = (
