@@ -20,6 +20,7 @@ INVESTMENTS_TARGET = "InvestmentsPage"
 
 
 def hits(spark: SparkSession, root: str) -> DataFrame:
+    """The raw screen hits."""
     return read_raw(spark, root, "nav_hits")
 
 
@@ -48,22 +49,27 @@ def late_hit_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def screen_vertices(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct screens as graph vertices."""
     return nav.screen_vertices(hits(spark, root))
 
 
 def journey_vertices(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (screen, journey) vertices; a screen in two journeys gives two."""
     return nav.journey_vertices(hits(spark, root))
 
 
 def customer_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Customer-graph edges: each hit to the customer's next hit, across sessions."""
     return nav.customer_transitions(hits(spark, root))
 
 
 def session_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Session-graph edges: each hit to the next hit of its session, with its step."""
     return nav.session_transitions(hits(spark, root))
 
 
 def screen_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Within-session transition counts and probabilities per screen pair."""
     return nav.transition_matrix(nav.session_transitions(hits(spark, root)))
 
 

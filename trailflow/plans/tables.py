@@ -17,12 +17,14 @@ USER_COLUMNS = ("user_id", "user_name", "age", "gender")
 
 
 def holders(spark: SparkSession, root: str) -> DataFrame:
+    """The raw customer master."""
     return read_raw(spark, root, "account_holders")
 
 
 def select_holder_columns(
     spark: SparkSession, root: str, columns: Sequence[str] = ("holder_id", "full_name")
 ) -> DataFrame:
+    """The customer master with only the listed columns, in list order."""
     return shaping.project(holders(spark, root), columns)
 
 
@@ -31,6 +33,7 @@ def rename_holder_columns(
     root: str,
     mapping: Mapping[str, str] | None = None,
 ) -> DataFrame:
+    """The customer master renamed entry by entry from an ordered mapping."""
     mapping = mapping or {
         "holder_id": "uid",
         "uid": "user_id",
@@ -43,6 +46,7 @@ def rename_holder_columns(
 def copy_holder_columns(
     spark: SparkSession, root: str, mapping: Mapping[str, str] | None = None
 ) -> DataFrame:
+    """The customer master with columns added or replaced as copies of others."""
     mapping = mapping or {"contact": "email", "email": "phone", "backup": "contact"}
     return shaping.copy_columns(holders(spark, root), mapping)
 
@@ -50,6 +54,7 @@ def copy_holder_columns(
 def default_holder_columns(
     spark: SparkSession, root: str, mapping: Mapping[str, object] | None = None
 ) -> DataFrame:
+    """The customer master with constant-valued columns set or added."""
     mapping = mapping or {"id": 0, "gender": "unknown"}
     return shaping.with_constants(holders(spark, root), mapping)
 
@@ -67,6 +72,7 @@ def null_out_unreachable_preferences(
 def stack_holder_contacts(
     spark: SparkSession, root: str, columns: Sequence[str] = ("email", "phone")
 ) -> DataFrame:
+    """Email and phone stacked into one column, NULLs and duplicates kept."""
     return shaping.stack(holders(spark, root), columns, "StackedColumn")
 
 
@@ -93,6 +99,7 @@ def validate_hit_columns(
     expected: Sequence[str] = HIT_COLUMNS_EXPECTED,
     exact: bool = True,
 ) -> DataFrame:
+    """Status of each expected and actual column name of the hit table."""
     return checks.check_columns(read_raw(spark, root, "nav_hits"), expected, exact)
 
 
