@@ -39,8 +39,9 @@ def next_in_sequence(
     """Add struct column ``output`` holding the ``carry`` columns of each row's successor.
 
     Rows are grouped by ``keys`` (NULL keys form their own group) and ordered by the ``order``
-    columns ascending, NULLs first (Spark's default), which must give a total order. ``block`` must be non-decreasing along ``order`` within a key; rows of
-    one key and block are windowed together. ``output`` is NULL for the last row of a key.
+    columns ascending, NULLs first (Spark's default), which must give a total order. ``block``
+    must be non-decreasing along ``order`` within a key; rows of one key and block are windowed
+    together. ``output`` is NULL for the last row of a key.
 
     When ``distinct_on`` names a column that ends ``order``, rows repeating its value next to
     each other (replayed copies, identical in every column) are dropped first, within the same
