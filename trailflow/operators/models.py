@@ -56,11 +56,12 @@ def conversion_model(
     """Train a logistic model of ``label`` on one-hot ``categorical`` columns.
 
     Sessions are split into training and held-out sets by a hash of their key, so the split is
-    stable across runs. Returns (held-out sessions with ``score``, held-out area under ROC).
+    stable across runs. Returns (every session with ``score`` and ``held_out``, area under ROC
+    on the held-out sessions).
     """
-    filled = sessions.fillna("(none)", subset=categorical)
-    in_test = (F.pmod(F.xxhash64("customer_id", "session"), F.lit(1000)) < int(test_share * 1000))
-    train, test = filled.where(~in_test), filled.where(in_test)
+    in_test = F.pmod(F.xxhash64("customer_id", "session"), F.lit(1000)) < int(test_share * 1000)
+    filled = sessions.fillna("(none)", subset=categorical).withColumn("held_out", in_test)
+    train, test = filled.where(~F.col("held_out")), filled.where(F.col("held_out"))
     stages = [
         StringIndexer(inputCols=categorical, outputCols=[f"{c}_i" for c in categorical], handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical], handleInvalid="keep"),
@@ -68,12 +69,14 @@ def conversion_model(
         LogisticRegression(labelCol=label, featuresCol="features", maxIter=50, regParam=0.01),
     ]
     model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction").evaluate(scored)
-    out = scored.select(
+    auc = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction").evaluate(
+        model.transform(test)
+    )
+    out = model.transform(filled).select(
         "customer_id",
         "session",
         F.col(label).cast("int").alias(label),
         F.element_at(vector_to_array(F.col("probability")), 2).alias("score"),
+        "held_out",
     )
     return out, auc
