@@ -112,3 +112,21 @@ def test_hot_customer_share_matches_sql(spark, sf01, data_dir):
     assert_matches(plans.hot_customer_share(spark, sf01), sf01, plans.HOT_CUSTOMER_SHARE_SQL)
     odd = f"{data_dir}/odd"
     assert_matches(plans.hot_customer_share(spark, odd), odd, plans.HOT_CUSTOMER_SHARE_SQL)
+
+
+def test_session_funnel_cases(spark):
+    rows = [
+        (1, 1, "a", 1, 1, "A"), (2, 1, "a", 2, 2, "T"), (3, 1, "a", 3, 3, "B"), (4, 1, "a", 4, 4, "T"),
+        (5, 1, "b", 1, 5, "A"), (6, 1, "b", 2, 6, "B"), (7, 1, "b", 3, 7, "C"),
+        (8, 2, "c", 1, 8, "A"), (9, 2, "c", 3, 9, "T"),
+        (10, 2, "d", 2, 10, "A"), (11, 2, "d", 3, 11, "T"),
+    ]
+    got = {r.path_length: (r.n_sessions, r.n_converted) for r in nav.session_funnel(_hits(spark, rows), "T", 3).collect()}
+    # a converts at hop 1; b walks 2 hops; c converts at hop 1 (the last hit's number is free); d never starts
+    assert got == {1: (3, 2), 2: (1, 0), 3: (0, 0)}
+
+
+def test_session_funnel_matches_sql(spark, sf01, data_dir):
+    assert_matches(plans.credit_session_funnel(spark, sf01), sf01, plans.CREDIT_SESSION_FUNNEL_SQL)
+    odd = f"{data_dir}/odd"
+    assert_matches(plans.credit_session_funnel(spark, odd), odd, plans.CREDIT_SESSION_FUNNEL_SQL)

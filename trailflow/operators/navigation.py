@@ -120,9 +120,8 @@ def session_transitions(
     )
 
 
-def session_paths(
+def session_prefixes(
     hits: DataFrame,
-    target: str,
     max_hops: int = 5,
     customer: str = "customer_id",
     session: str = "session",
@@ -131,27 +130,23 @@ def session_paths(
     screen: str = "screen_name",
     groups: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Paths of 1..``max_hops`` hops from a session's first hit to ``target``.
+    """The first ``max_hops + 1`` positions of every session, with what a path needs to know.
 
     Hits without a session or number, or numbered below 1, are ignored; replayed hits count
-    once. Within (customer, session), ordered by number then hit_id, a hit at position ``r``
-    (2 <= r <= max_hops + 1) showing ``target`` gives a row when positions 1..r-1 are numbered
-    exactly 1..r-1 and no screen up to ``r`` is NULL. Every arrival gives a row.
-
-    Returns ``customer_id, session, path array<string>, path_length int``, after any extra
-    ``groups`` columns, which split sessions further (for example by month partition).
+    once. Within (groups, customer, session), ordered by number then hit_id, each kept hit
+    gets ``position`` (1-based), ``clean`` (positions before it are numbered exactly
+    1..position-1 and no screen up to it is NULL) and ``path`` (the screens up to it).
 
-    Only the first ``max_hops + 1`` positions of a session can matter. The position limit is
-    planned as a window group limit that also runs before the shuffle, so however long a
-    session is, each task sends at most that many positions of it.
+    Only the first ``max_hops + 1`` positions can matter. The position limit is planned as a
+    window group limit that also runs before the shuffle, so however long a session is, each
+    task sends at most that many positions of it.
     """
     keys = [*groups, customer, session]
     prefix = hits.where(
         F.col(session).isNotNull() & F.col(number).isNotNull() & (F.col(number) >= 1)
     ).select(*keys, number, hit_id, screen)
     w = Window.partitionBy(*keys).orderBy(F.col(number), F.col(hit_id))
-    # Replayed copies share a dense rank, so the rank is the hit's position; the rank limit
-    # is applied map-side too, capping what each session sends through the shuffle.
+    # Replayed copies share a dense rank, so the rank is the hit's position.
     ranked = prefix.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= max_hops + 1)
     repeated = F.lag(F.col(hit_id)).over(w) == F.col(hit_id)
     ranked = (
@@ -161,25 +156,86 @@ def session_paths(
     )
     upto = w.rowsBetween(-max_hops, Window.currentRow)
     before = w.rowsBetween(-max_hops, -1)
-    ranked = (
-        ranked.withColumn(
-            "_misnumbered",
-            F.sum(F.when(F.col(number) != F.col("_r"), 1).otherwise(0)).over(before),
-        )
-        .withColumn("_nulls", F.sum(F.col(screen).isNull().cast("int")).over(upto))
-        .withColumn("path", F.collect_list(screen).over(upto))
-    )
-    return ranked.where(
-        (F.col(screen) == F.lit(target))
-        & (F.col("_r") >= 2)
-        & (F.coalesce(F.col("_misnumbered"), F.lit(0)) == 0)
-        & (F.col("_nulls") == 0)
-    ).select(
+    misnumbered = F.sum(F.when(F.col(number) != F.col("_r"), 1).otherwise(0)).over(before)
+    nulls = F.sum(F.col(screen).isNull().cast("int")).over(upto)
+    return ranked.select(
         *groups,
         F.col(customer).alias("customer_id"),
         F.col(session).alias("session"),
-        F.col("path"),
-        (F.col("_r") - 1).cast("int").alias("path_length"),
+        F.col("_r").cast("int").alias("position"),
+        F.col(screen).alias("screen_name"),
+        ((F.coalesce(misnumbered, F.lit(0)) == 0) & (nulls == 0)).alias("clean"),
+        F.collect_list(screen).over(upto).alias("path"),
+    )
+
+
+def session_paths(
+    hits: DataFrame,
+    target: str,
+    max_hops: int = 5,
+    customer: str = "customer_id",
+    session: str = "session",
+    number: str = "hitnumber",
+    hit_id: str = "hit_id",
+    screen: str = "screen_name",
+    groups: tuple[str, ...] = (),
+) -> DataFrame:
+    """Paths of 1..``max_hops`` hops from a session's first hit to ``target``.
+
+    A hit at position ``r`` (2 <= r <= max_hops + 1) showing ``target`` gives a row when its
+    prefix is clean (see ``session_prefixes``): positions 1..r-1 numbered exactly 1..r-1 and no
+    NULL screen up to ``r``. Every arrival gives a row.
+
+    Returns ``customer_id, session, path array<string>, path_length int``, after any extra
+    ``groups`` columns, which split sessions further (for example by month partition).
+    """
+    steps = session_prefixes(hits, max_hops, customer, session, number, hit_id, screen, groups)
+    return steps.where(
+        (F.col("screen_name") == F.lit(target)) & (F.col("position") >= 2) & F.col("clean")
+    ).select(
+        *groups,
+        "customer_id",
+        "session",
+        "path",
+        (F.col("position") - 1).cast("int").alias("path_length"),
+    )
+
+
+def session_funnel(hits: DataFrame, target: str, max_hops: int = 5) -> DataFrame:
+    """Per hop count k: sessions still on a clean path after k hops, and first arrivals at k.
+
+    ``n_sessions``: sessions whose first k + 1 positions are clean and which have not reached
+    ``target`` at an earlier hop; ``n_converted``: those whose first arrival at ``target`` is
+    hop k. One row per k in 1..max_hops, zeros included.
+    """
+    steps = session_prefixes(hits, max_hops)
+    per_session = (
+        steps.where(F.col("clean") & (F.col("position") >= 2))
+        .groupBy("customer_id", "session")
+        .agg(
+            F.max("position").alias("_last"),
+            F.min(F.when(F.col("screen_name") == F.lit(target), F.col("position"))).alias("_hit"),
+        )
+    )
+    # Hops a session is still in the funnel for: 1 .. (first arrival, else last clean position) - 1.
+    reach = F.coalesce(F.col("_hit"), F.col("_last")) - 1
+    hops = per_session.select(
+        F.explode(F.sequence(F.lit(1), reach)).alias("path_length"),
+        (F.col("_hit") - 1).alias("_converted_at"),
+    )
+    counts = hops.groupBy("path_length").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.sum(F.when(F.col("_converted_at") == F.col("path_length"), 1).otherwise(0)).alias(
+            "n_converted"
+        ),
+    )
+    lengths = hits.sparkSession.range(1, max_hops + 1).select(
+        F.col("id").cast("int").alias("path_length")
+    )
+    return lengths.join(F.broadcast(counts), "path_length", "left").select(
+        "path_length",
+        F.coalesce("n_sessions", F.lit(0)).cast("bigint").alias("n_sessions"),
+        F.coalesce("n_converted", F.lit(0)).cast("bigint").alias("n_converted"),
     )
 
 

@@ -171,6 +171,12 @@ def credit_paths_by_segment(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def credit_session_funnel(spark: SparkSession, root: str, max_hops: int = 5) -> DataFrame:
+    """Per hop: sessions still on a clean path from their first hit, and first arrivals at the
+    credit application at that hop."""
+    return nav.session_funnel(hits(spark, root), CREDIT_TARGET, max_hops)
+
+
 def hot_customer_share(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` customers with most hits, with their sessions and share of all hits.
 
@@ -339,3 +345,31 @@ SELECT CAST(row_number() OVER (ORDER BY n_hits DESC, customer_id) AS INTEGER) AS
        CAST(n_hits AS DOUBLE) / (SELECT count(*) FROM u) AS hit_share
 FROM c ORDER BY n_hits DESC, customer_id LIMIT 20
 """
+
+CREDIT_SESSION_FUNNEL_SQL = """
+WITH h AS (
+  SELECT DISTINCT hit_id, customer_id, session, hitnumber, screen_name FROM nav_hits
+  WHERE session IS NOT NULL AND hitnumber IS NOT NULL AND hitnumber >= 1
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, session ORDER BY hitnumber, hit_id) AS pos
+  FROM h
+), w AS (
+  SELECT *,
+    sum(CASE WHEN hitnumber <> pos THEN 1 ELSE 0 END) OVER (PARTITION BY customer_id, session
+        ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS misnumbered,
+    sum(CASE WHEN screen_name IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY customer_id, session
+        ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nulls
+  FROM r
+), s AS (
+  SELECT customer_id, session, max(pos) AS last_pos,
+         min(CASE WHEN screen_name = 'Apply for Credit 3' THEN pos END) AS hit_pos
+  FROM w WHERE pos BETWEEN 2 AND 6 AND coalesce(misnumbered, 0) = 0 AND nulls = 0
+  GROUP BY customer_id, session
+), k AS (SELECT CAST(range AS INTEGER) AS path_length FROM range(1, 6))
+SELECT k.path_length,
+       count(s.session) AS n_sessions,
+       CAST(coalesce(sum(CASE WHEN s.hit_pos - 1 = k.path_length THEN 1 ELSE 0 END), 0) AS BIGINT)
+         AS n_converted
+FROM k LEFT JOIN s ON k.path_length <= coalesce(s.hit_pos, s.last_pos) - 1
+GROUP BY k.path_length
+"""
