@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailflow.runtime import fresh_path
+
 
 def next_screen(matrix: DataFrame) -> DataFrame:
     """Maximum-likelihood next screen per ``src`` from transition counts ``src, dst, n``.
@@ -68,7 +70,12 @@ def conversion_model(
         VectorAssembler(inputCols=[f"{c}_v" for c in categorical], outputCol="features"),
         LogisticRegression(labelCol=label, featuresCol="features", maxIter=50, regParam=0.01),
     ]
-    model = Pipeline(stages=stages).fit(train)
+    fitted = Pipeline(stages=stages).fit(train)
+    # Score with the saved model: it is the artefact a scoring job would load, and unlike the
+    # fitted object it carries no training summary tied to the session.
+    location = fresh_path(sessions.sparkSession, "conversion-model")
+    fitted.write().save(location)
+    model = PipelineModel.load(location)
     auc = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction").evaluate(
         model.transform(test)
     )
