@@ -31,24 +31,21 @@ class Client(Protocol):
 
 
 class FolderClient:
-    """Deliver messages as JSON lines under ``root/<destination>/``."""
+    """Deliver messages as JSON lines under ``root/<destination>/``, streamed to a staging file
+    per destination and moved into place when the task's client is closed."""
 
     def __init__(self, root: str, replace_on_retry: bool = False) -> None:
         import pyarrow.fs as pafs
 
         self._fs, self._base = pafs.FileSystem.from_uri(root)
         self._replace = replace_on_retry
-        self._lines: dict[str, list[str]] = {}
+        self._open: dict[str, tuple] = {}
 
-    def send(self, destination: str, message: str, message_id: object) -> None:
-        record = json.dumps({"id": message_id, "message": message}, ensure_ascii=False)
-        self._lines.setdefault(destination, []).append(record)
-
-    def close(self) -> None:
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        stage = ctx.stageId() if ctx else 0
-        for destination, lines in self._lines.items():
+    def _stream(self, destination: str):
+        if destination not in self._open:
+            ctx = TaskContext.get()
+            part = ctx.partitionId() if ctx else 0
+            stage = ctx.stageId() if ctx else 0
             folder = posixpath.join(self._base, destination)
             self._fs.create_dir(folder, recursive=True)
             name = f"part-{stage:05d}-{part:05d}"
@@ -56,10 +53,18 @@ class FolderClient:
                 name += f"-{uuid.uuid4().hex[:8]}"
             final = posixpath.join(folder, name + ".jsonl")
             staging = posixpath.join(folder, f".{name}.{uuid.uuid4().hex[:8]}.tmp")
-            with self._fs.open_output_stream(staging) as out:
-                out.write(("\n".join(lines) + "\n").encode("utf-8"))
+            self._open[destination] = (self._fs.open_output_stream(staging), staging, final)
+        return self._open[destination][0]
+
+    def send(self, destination: str, message: str, message_id: object) -> None:
+        record = json.dumps({"id": message_id, "message": message}, ensure_ascii=False)
+        self._stream(destination).write((record + "\n").encode("utf-8"))
+
+    def close(self) -> None:
+        for out, staging, final in self._open.values():
+            out.close()
             self._fs.move(staging, final)
-        self._lines = {}
+        self._open = {}
 
 
 def folder_clients(root: str, replace_on_retry: bool = False) -> Callable[[], Client]:
@@ -81,9 +86,10 @@ def publish(
 ) -> None:
     """Send every row's ``message`` to its ``destination`` column (or ``fixed_destination``).
 
-    A partition holding a NULL message fails before it sends anything. A client error fails
-    the task; Spark retries it and the job fails if the error persists, so no message is
-    silently skipped.
+    A NULL message fails its task (and the job) when it is reached; callers filter unusable
+    messages out first. A client error fails the task; Spark retries it and the job fails if
+    the error persists, so no message is silently skipped. Tasks stream their rows, so no
+    partition is held in memory.
     """
     if (destination is None) == (fixed_destination is None):
         raise ValueError("give exactly one of destination or fixed_destination")
@@ -92,12 +98,11 @@ def publish(
     rows = df.select(dest.alias("_dest"), F.col(message).alias("_msg"), F.col(message_id).alias("_id"))
 
     def send_all(part: Iterable) -> None:
-        rows = list(part)
-        if any(row["_msg"] is None for row in rows):
-            raise ValueError("messages must not be NULL")
         client = client_factory()
         try:
-            for row in rows:
+            for row in part:
+                if row["_msg"] is None:
+                    raise ValueError("messages must not be NULL")
                 client.send(row["_dest"], row["_msg"], row["_id"])
         finally:
             client.close()

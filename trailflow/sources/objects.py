@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailflow.functions.paths import is_web_url
+from trailflow.functions.paths import escapes_root, is_web_url
 from trailflow.runtime import ship_package
 
 FETCHED = "status int, body binary, error string"
@@ -88,10 +88,6 @@ def _filesystem(root: str):
     return pafs.FileSystem.from_uri(root)
 
 
-def _escapes(key: str) -> bool:
-    return key.startswith("/") or ".." in key.split("/")
-
-
 def write_objects(
     df: DataFrame,
     root: str,
@@ -101,21 +97,19 @@ def write_objects(
 ) -> None:
     """Store each row's bytes unchanged at ``root/<key>``; NULL content is stored as empty.
 
-    Keys must be relative and stay inside ``root``; each task checks its own keys before it
-    writes anything, and a bad key fails the job. With ``check_unique`` a separate aggregate
-    rejects repeated keys first; callers whose keys are unique by construction skip it.
+    Keys must be relative and stay inside ``root``: a key-only check runs first (cheap when
+    ``df`` is persisted, as the landing jobs do) and nothing is written if it fails. With
+    ``check_unique`` an aggregate also rejects repeated keys; callers whose keys are unique by
+    construction skip it. Tasks stream their rows, so no partition is held in memory.
     """
     ship_package(df.sparkSession)
-    if check_unique:
-        dupes = df.groupBy(key).count().where(F.col("count") > 1)
-        if not dupes.isEmpty():
-            raise ValueError("each object key may be written once")
+    keys = df.select(key)
+    if not keys.where(F.col(key).isNull() | escapes_root(F.col(key))).isEmpty():
+        raise ValueError("object keys must be relative and stay inside the root folder")
+    if check_unique and not keys.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+        raise ValueError("each object key may be written once")
 
     def store(rows) -> None:
-        rows = list(rows)
-        bad = [r[key] for r in rows if r[key] is None or _escapes(r[key])]
-        if bad:
-            raise ValueError(f"object keys must stay inside the root folder: {bad[:3]}")
         fs, base = _filesystem(root)
         made = set()
         for row in rows:
