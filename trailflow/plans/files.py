@@ -76,7 +76,7 @@ def download_to_buckets(spark: SparkSession, root: str, store_root: str) -> Data
         # At most one stored request per bucket and key, by construction of the report.
         write_objects(stored, store_root, key="object", content="body", check_unique=False)
         outcome = f"{store_root.rstrip('/')}_report"
-        write_parquet(report.drop("body"), outcome, partition_by=(), mode="overwrite")
+        write_parquet(report.drop("body"), outcome, partition_by=(), mode="error")
     finally:
         report.unpersist()
     return spark.read.parquet(outcome)
@@ -115,7 +115,7 @@ def unzip_archives(
         bad = archives.unreadable(entries, ["archive_id"]).join(
             arch.select("archive_id", "path"), "archive_id"
         )
-        write_parquet(bad, quarantine, partition_by=(), mode="overwrite")
+        write_parquet(bad, quarantine, partition_by=(), mode="error")
         report = f"{quarantine.rstrip('/')}_members"
         write_parquet(
             expanded.select(
@@ -124,7 +124,7 @@ def unzip_archives(
             ),
             report,
             partition_by=(),
-            mode="overwrite",
+            mode="error",
         )
     finally:
         entries.unpersist()
@@ -161,7 +161,7 @@ def archive_hit_rows(
         bad = short.unionByName(
             typed.where(~ok).select("archive_id", "member_index", "line_no", "line")
         )
-        write_parquet(bad, quarantine, partition_by=(), mode="overwrite")
+        write_parquet(bad, quarantine, partition_by=(), mode="error")
     return rows
 
 

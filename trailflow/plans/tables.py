@@ -89,7 +89,7 @@ def conform_holders(spark: SparkSession, root: str, output: str | None = None) -
         raise ValueError(f"conformed columns {df.columns} differ from {list(USER_COLUMNS)}")
     if output is None:
         return df
-    write_parquet(df, output, partition_by=(), mode="overwrite")
+    write_parquet(df, output, partition_by=(), mode="error")
     return spark.read.parquet(output)
 
 
@@ -152,7 +152,7 @@ def split_hits(spark: SparkSession, root: str, output: str | None = None) -> Dat
     if output is None:
         return tagged.where(F.col("reason").isNotNull())
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    write_parquet(tagged.withColumn("outcome", outcome), output, ("outcome",), "overwrite")
+    write_parquet(tagged.withColumn("outcome", outcome), output, ("outcome",), "error")
     return spark.read.parquet(output).where(F.col("outcome") == "quarantine").drop("outcome")
 
 

@@ -75,9 +75,12 @@ def register_table(
 def write_parquet(
     df: DataFrame, path: str, partition_by: Sequence[str] = ("ym",), mode: str = "append"
 ) -> None:
-    """Write Snappy-compressed Parquet, one subfolder per partition value."""
-    if mode not in ("append", "overwrite"):
-        raise ValueError(f"mode must be append or overwrite, got {mode!r}")
+    """Write Snappy-compressed Parquet, one subfolder per partition value.
+
+    ``mode`` is ``append``, ``overwrite`` or ``error`` (fail if the folder already has data).
+    """
+    if mode not in ("append", "overwrite", "error"):
+        raise ValueError(f"mode must be append, overwrite or error, got {mode!r}")
     writer = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
