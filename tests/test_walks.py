@@ -120,3 +120,14 @@ def test_reach_probability_on_sessions(spark, sf01):
 )
 def test_walk_jobs_match_sql(spark, sf01, job, sql):
     assert_matches(job(spark, sf01), sf01, sql)
+
+
+def test_walk_totals_fail_past_38_digits_without_ansi(spark):
+    big = [("A", "A")] * 10**4 + [("A", "T")]
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            walks.walk_totals(_counts(spark, big), "T", 11).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
