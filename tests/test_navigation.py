@@ -130,3 +130,10 @@ def test_session_funnel_matches_sql(spark, sf01, data_dir):
     assert_matches(plans.credit_session_funnel(spark, sf01), sf01, plans.CREDIT_SESSION_FUNNEL_SQL)
     odd = f"{data_dir}/odd"
     assert_matches(plans.credit_session_funnel(spark, odd), odd, plans.CREDIT_SESSION_FUNNEL_SQL)
+
+
+def test_target_with_a_quote_is_a_value_not_sql(spark):
+    target = "O'Brien's \"offer\""
+    rows = [(1, 1, "s", 1, 1, "Home"), (2, 1, "s", 2, 2, target)]
+    got = nav.session_paths(_hits(spark, rows), target, 5).collect()
+    assert [(tuple(r.path), r.path_length) for r in got] == [(("Home", target), 1)]

@@ -132,3 +132,11 @@ def test_split_hits_routes_every_row_once(spark, sf01, scratch_dir):
     total = spark.read.parquet(f"{sf01}/nav_hits.parquet").count()
     assert bad.count() + clean.count() == total
     assert clean.columns == spark.read.parquet(f"{sf01}/nav_hits.parquet").columns
+
+
+def test_stack_casts_mixed_types(spark):
+    df = spark.createDataFrame([(1, "x"), (None, "y")], "a bigint, b string")
+    with pytest.raises(Exception):
+        shaping.stack(df, ["a", "b"]).collect()
+    got = sorted((r.StackedColumn for r in shaping.stack(df, ["a", "b"], cast="string").collect()), key=repr)
+    assert got == ["1", "x", "y", None]
