@@ -115,3 +115,60 @@ def test_unzip_and_load_hits(spark, sf01, scratch_dir):
     members = files.downloaded_archive_members(spark, sf01)
     assert set(members.columns) == {"request_id", "member_index", "member_name", "n_bytes", "sha256"}
     members.collect()
+
+
+def _readable_entries(blob):
+    try:
+        with zipfile.ZipFile(io.BytesIO(blob)) as zf:
+            return [(i, info, zf.read(info)) for i, info in enumerate(zf.infolist())]
+    except Exception:
+        return None
+
+
+def test_archive_hits_match_a_python_reading(spark, sf01, scratch_dir):
+    import re
+
+    expected = []
+    for row in pq.read_table(f"{sf01}/archives.parquet").to_pylist():
+        entries = _readable_entries(row["content"])
+        if entries is None:
+            continue
+        for index, info, data in entries:
+            if info.is_dir() or not info.filename.endswith(".csv"):
+                continue
+            lines = data.decode("utf-8", errors="replace").split("\n")
+            for no, line in enumerate(lines[1:], start=1):
+                line = line[:-1] if line.endswith("\r") else line
+                if line == "":
+                    continue
+                fields = line.split(",")
+                if len(fields) != 4:
+                    continue
+                cust, sess, num, screen = fields
+                if not (re.fullmatch(r"[+-]?[0-9]+", cust) and re.fullmatch(r"[+-]?[0-9]+", num)):
+                    continue
+                c, n = int(cust), int(num)
+                if not (-(2**63) <= c < 2**63 and -(2**63) <= n < 2**63):
+                    continue
+                expected.append((row["archive_id"], index, no, c, sess, n, screen))
+    got = [tuple(r) for r in files.archive_hit_rows(spark, sf01, f"{scratch_dir}/q").collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_downloaded_members_match_a_python_reading(spark, sf01):
+    requests = pq.read_table(f"{sf01}/fetch_requests.parquet").to_pylist()
+    served = {r["url"]: r for r in pq.read_table(f"{sf01}/remote_files.parquet").to_pylist()}
+    expected = []
+    for req in requests:
+        url = req["url"]
+        if not url.strip().startswith(("http://", "https://")):
+            continue
+        resp = served.get(url)
+        if resp is None or resp["status"] != 200 or resp["body"] is None:
+            continue
+        entries = _readable_entries(resp["body"])
+        for index, info, data in entries or []:
+            if not info.is_dir():
+                expected.append((req["request_id"], index, info.filename, info.file_size, hashlib.sha256(data).hexdigest()))
+    got = [tuple(r) for r in files.downloaded_archive_members(spark, sf01).collect()]
+    assert expected and sorted(got) == sorted(expected)
