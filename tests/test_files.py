@@ -36,6 +36,7 @@ def _zip(members: list[tuple[str, bytes]]) -> bytes:
 def test_zip_entries_cases(spark):
     nested = _zip([("inner.txt", b"x")])
     good = _zip([("d/", b""), ("d/a.csv", b"h\n1"), ("../up.txt", b"u"), ("d/a.csv", b"again"), ("n.zip", nested), ("e.txt", b"")])
+    # made-up archives for the test: a good one, junk bytes, a truncated copy, an empty zip, no bytes
     rows = [(1, good), (2, b"not a zip"), (3, good[:40]), (4, _zip([])), (5, b"")]
     df = spark.createDataFrame(rows, "archive_id bigint, content binary")
     entries = archives.zip_entries(df, ["archive_id"])
