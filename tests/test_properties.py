@@ -119,3 +119,17 @@ def test_block_split_session_transitions_equal_plain_ones(spark, rows):
     finally:
         nav.BLOCK_SIZE = previous
     assert got == _plain_session_edges(data)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.sampled_from("ABT"), st.sampled_from("ABT")), min_size=1, max_size=25))
+def test_salted_motif_matches_equal_raw_pairs(spark, edges):
+    df = spark.createDataFrame(edges, "user bigint, src string, dst string")
+    got = {
+        (r.screen_a, r.screen_b, r.user_1, r.user_2): r.n_matches
+        for r in walks.motif_matches(walks.user_edge_counts(df), "T", rows_per_task=1, max_buckets=7).collect()
+    }
+    raw = collections.Counter(
+        (a, b, u1, u2) for u1, a, b in edges for u2, b2, t in edges if b == b2 and t == "T"
+    )
+    assert got == dict(raw)
