@@ -274,7 +274,5 @@ def transition_matrix(edges: DataFrame) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    totals = counts.groupBy("src").agg(F.sum("n").alias("_out"))
-    return counts.join(totals, "src").select(
-        "src", "dst", "n", (F.col("n") / F.col("_out")).cast("double").alias("p")
-    )
+    out_of_src = F.sum("n").over(Window.partitionBy("src"))
+    return counts.select("src", "dst", "n", (F.col("n") / out_of_src).cast("double").alias("p"))

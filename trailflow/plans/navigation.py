@@ -115,11 +115,10 @@ def credit_path_length_distribution(
     lengths = spark.range(1, max_hops + 1).select(F.col("id").cast("int").alias("path_length"))
     counts = (
         credit_session_paths(spark, root, max_hops)
+        .groupBy("path_length", "customer_id", "session")
+        .agg(F.count(F.lit(1)).alias("n_paths"))
         .groupBy("path_length")
-        .agg(
-            F.count(F.lit(1)).alias("n_paths"),
-            F.count_distinct("customer_id", "session").alias("n_sessions"),
-        )
+        .agg(F.sum("n_paths").alias("n_paths"), F.count(F.lit(1)).alias("n_sessions"))
     )
     return lengths.join(F.broadcast(counts), "path_length", "left").select(
         "path_length",
