@@ -137,3 +137,9 @@ def test_target_with_a_quote_is_a_value_not_sql(spark):
     rows = [(1, 1, "s", 1, 1, "Home"), (2, 1, "s", 2, 2, target)]
     got = nav.session_paths(_hits(spark, rows), target, 5).collect()
     assert [(tuple(r.path), r.path_length) for r in got] == [(("Home", target), 1)]
+
+
+def test_late_hit_recompute_cost_matches_sql(spark, sf01, data_dir):
+    assert_matches(plans.late_hit_recompute_cost(spark, sf01), sf01, plans.LATE_HIT_RECOMPUTE_COST_SQL)
+    odd = f"{data_dir}/odd"
+    assert_matches(plans.late_hit_recompute_cost(spark, odd), odd, plans.LATE_HIT_RECOMPUTE_COST_SQL)

@@ -48,6 +48,26 @@ def late_hit_partitions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def late_hit_recompute_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Per load month: hits loaded more than a day late, the sessions they touch (which the
+    incremental session jobs must recompute) and the event months they reach."""
+    h = nav.dedupe_hits(
+        hits(spark, root).select("hit_id", "customer_id", "session", "ym", "hit_ts", "loaded_at")
+    )
+    late = h.where(F.col("loaded_at") > F.col("hit_ts") + F.expr("INTERVAL 24 HOURS"))
+    per_session = late.groupBy("ym", "customer_id", "session").agg(
+        F.count(F.lit(1)).alias("n_late_hits"),
+        F.collect_set(F.date_format("hit_ts", "yyyyMM")).alias("_months"),
+    )
+    return per_session.groupBy("ym").agg(
+        F.sum("n_late_hits").cast("bigint").alias("n_late_hits"),
+        F.count(F.col("session")).alias("n_sessions"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_months")))).cast("bigint").alias(
+            "n_event_months"
+        ),
+    )
+
+
 def screen_vertices(spark: SparkSession, root: str) -> DataFrame:
     """Distinct screens as graph vertices."""
     return nav.screen_vertices(hits(spark, root))
@@ -372,3 +392,13 @@ SELECT k.path_length,
 FROM k LEFT JOIN s ON k.path_length <= coalesce(s.hit_pos, s.last_pos) - 1
 GROUP BY k.path_length
 """
+
+LATE_HIT_RECOMPUTE_COST_SQL = f"""
+WITH late AS (
+  SELECT * FROM {_DEDUP_HITS} WHERE loaded_at > hit_ts + INTERVAL 24 HOURS
+)
+SELECT ym, CAST(count(*) AS BIGINT) AS n_late_hits,
+       count(DISTINCT CASE WHEN session IS NOT NULL THEN (customer_id, session) END) AS n_sessions,
+       CAST(count(DISTINCT strftime(hit_ts, '%Y%m')) AS BIGINT) AS n_event_months
+FROM late GROUP BY ym
+"""
