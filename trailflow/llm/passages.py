@@ -59,33 +59,34 @@ def paragraphs(texts: DataFrame) -> DataFrame:
     kind = texts.schema["id"].dataType
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, ats, sames, codes, values = ([np.zeros(0, np.int64)] for _ in range(5))
+        rows, ats = [np.zeros(0, int)], [np.zeros(0, int)]
+        sets = [np.zeros((0, len(WEIGHTS)), np.uint64)]
         for row, text in enumerate(map(pa.StringScalar.as_py, batch.column(1))):
             shingles = shingle_hashes(word_hashes(text))
             starts = paragraph_starts(shingles)
             if len(starts):
-                held = paragraph_shingles(shingles, starts)
-                least = np.stack([(held * f).min(axis=1) for f in FACTORS], axis=1)
                 rows.append(np.full(len(starts), row))
                 ats.append(starts)
-                sames.append((held * WEIGHTS).sum(axis=1, dtype=np.uint64).view(np.int64))
-                bits = np.packbits((least >> np.uint64(20) & np.uint64(1)).astype(bool), axis=1)
-                codes.append(bits.view(np.int64).ravel())
-                values.append(least[:, :bands].ravel().view(np.int64))
-        ends = np.arange(sum(map(len, rows)) + 1, dtype=np.int32) * bands
+                sets.append(paragraph_shingles(shingles, starts))
+        held = np.concatenate(sets)
+        least = np.stack([(held * f).min(axis=1) for f in FACTORS], axis=1)
+        bits = np.packbits((least >> np.uint64(20) & np.uint64(1)).astype(bool), axis=1)
+        same = (held * WEIGHTS).sum(axis=1, dtype=np.uint64)
+        ends = np.arange(len(held) + 1, dtype=np.int32) * bands
+        values = np.ascontiguousarray(least[:, :bands]).ravel()
         return pa.record_batch(
             [
                 batch.column(0).take(pa.array(np.concatenate(rows))),
                 pa.array(np.concatenate(ats), pa.int32()),
-                pa.array(np.concatenate(sames)),
-                pa.array(np.concatenate(codes)),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values))),
+                pa.array(same.view(np.int64)),
+                pa.array(bits.view(np.int64).ravel()),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64))),
             ],
             ["id", "at", "same", "code", "bands"],
         )
 
     return texts.mapInArrow(
-        by_slices(cut),
+        by_slices(cut, 64),
         f"id {kind.simpleString()}, at int, same bigint, code bigint, bands array<bigint>",
     )
 
@@ -101,7 +102,7 @@ def colliding(texts: DataFrame) -> DataFrame:
 
     A band's paragraphs all pair up with one of them, its hub, not with each other.
     """
-    found = paragraphs(texts).select(
+    found = cut_lineage(paragraphs(texts), "paragraphs").select(
         "id", "at", "same", "code", F.posexplode("bands").alias("band", "value")
     )
     found = found.withColumn("key", F.xxhash64("band", "value"))
