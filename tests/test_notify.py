@@ -39,6 +39,9 @@ def test_publish_refuses_null_and_surfaces_client_errors(spark, scratch_dir):
         def close(self):
             pass
 
+        def discard(self):
+            pass
+
     ok = spark.createDataFrame([(1, "m")], "msg_id bigint, message string")
     with pytest.raises(Exception):
         publish(ok, Broken, destination=None, fixed_destination="t")

@@ -127,7 +127,7 @@ def test_salted_motif_matches_equal_raw_pairs(spark, edges):
     df = spark.createDataFrame(edges, "user bigint, src string, dst string")
     got = {
         (r.screen_a, r.screen_b, r.user_1, r.user_2): r.n_matches
-        for r in walks.motif_matches(walks.user_edge_counts(df), "T", rows_per_task=1, max_buckets=7).collect()
+        for r in walks.motif_matches(walks.user_edge_counts(df), "T", rows_per_task=1).collect()
     }
     raw = collections.Counter(
         (a, b, u1, u2) for u1, a, b in edges for u2, b2, t in edges if b == b2 and t == "T"

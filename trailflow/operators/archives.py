@@ -116,24 +116,26 @@ def csv_lines(
     """Split CSV member bytes into lines and parse them.
 
     The first line is the header; ``line_no`` 1 is the line after it. Empty lines are skipped.
-    A line parses when it has exactly ``len(fields)`` comma-separated fields. Returns
+    A line parses when it is valid UTF-8 with exactly ``len(fields)`` comma-separated fields. Returns
     (``keys..., line_no, fields...`` as strings, ``keys..., line_no, line`` for lines that do
     not split into the right number of fields).
     """
     lines = member_rows.select(
         *keys,
-        F.posexplode(F.split(F.decode(F.col(content), "UTF-8"), "\n")).alias("line_no", "line"),
+        F.posexplode(F.split(F.make_valid_utf8(F.col(content).cast("string")), "\n")).alias("line_no", "line"),
     ).where(F.col("line_no") >= 1)
     lines = lines.withColumn("line", F.regexp_replace("line", "\r$", "")).where(F.col("line") != "")
     parts = F.split(F.col("line"), ",", -1)
     shaped = lines.withColumn("_parts", parts)
-    good = shaped.where(F.size("_parts") == len(fields)).select(
+    # Invalid bytes have become replacement characters.
+    parses = (F.size("_parts") == len(fields)) & ~F.contains("line", F.lit("\ufffd"))
+    good = shaped.where(parses).select(
         *keys,
         F.col("line_no").cast("int").alias("line_no"),
         *[F.col("_parts").getItem(i).alias(name) for i, name in enumerate(fields)],
         "line",
     )
-    bad = shaped.where(F.size("_parts") != len(fields)).select(
+    bad = shaped.where(~parses).select(
         *keys, F.col("line_no").cast("int").alias("line_no"), "line"
     )
     return good, bad

@@ -53,13 +53,13 @@ def _hops_to_target(edges: DataFrame, target: str, max_iterations: int) -> DataF
         found = Observation(f"hops-{k}")
         step = cut_lineage(step.observe(found, F.count(F.lit(1)).alias("n")), "hops")
         if not found.get.get("n"):
-            break
+            return _screens(edges).join(reached, "screen", "left").select("screen", "hops")
         levels.append(step)
         reached = levels[0]
         for lv in levels[1:]:
             reached = reached.unionByName(lv)
         frontier = step
-    return _screens(edges).join(reached, "screen", "left").select("screen", "hops")
+    raise RuntimeError(f"screens remain to be reached after {max_iterations} hops")
 
 
 def reach_probability(
@@ -129,6 +129,8 @@ def _reach_probability(
         change = watch.get.get("change")
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"reach probabilities still change after {max_squarings} squarings")
     col = m.where(F.col("dst") == F.lit(target)).select(
         F.col("src").alias("screen"), F.col("p").alias("_prob")
     )

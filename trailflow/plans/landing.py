@@ -17,8 +17,8 @@ from trailflow.runtime import fresh_path
 from trailflow.sources import progress
 from trailflow.sources.tables import (
     month_value,
+    read_as_is,
     read_partitions,
-    read_raw,
     read_table,
     write_parquet,
     write_table,
@@ -80,8 +80,9 @@ def write_hits_parquet(
     partition_by: tuple[str, ...] = ("ym",),
 ) -> DataFrame:
     """Write raw hits as Snappy Parquet partitioned by month; return the folder read back."""
-    write_parquet(read_raw(spark, root, "nav_hits"), path, partition_by, mode)
-    return read_hits_folder(spark, path)
+    hits = read_as_is(spark, root, "nav_hits")
+    write_parquet(hits, path, partition_by, mode)
+    return spark.read.schema(hits.schema).parquet(path).select(*hits.columns)
 
 
 def write_hits_table(
@@ -93,8 +94,10 @@ def write_hits_table(
     mode: str = "append",
 ) -> DataFrame:
     """Write raw hits into a month-partitioned catalog table; return the table read back."""
-    write_table(read_raw(spark, root, "nav_hits"), database, table, path, ("ym",), mode)
-    return in_hit_order(read_table(spark, database, table))
+    hits = read_as_is(spark, root, "nav_hits")
+    write_table(hits, database, table, path, ("ym",), mode)
+    found = read_table(spark, database, table)
+    return found.select(*hits.columns, *(c for c in found.columns if c not in hits.columns))
 
 
 def hits_to_new_parquet_folder(spark: SparkSession, root: str) -> DataFrame:

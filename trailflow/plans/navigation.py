@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailflow.operators import navigation as nav
+from trailflow.runtime import cut_lineage
 from trailflow.sources.tables import read_raw
 
 #: Target screens used by the navigation jobs.
@@ -55,16 +56,10 @@ def late_hit_recompute_cost(spark: SparkSession, root: str) -> DataFrame:
         hits(spark, root).select("hit_id", "customer_id", "session", "ym", "hit_ts", "loaded_at")
     )
     late = h.where(F.col("loaded_at") > F.col("hit_ts") + F.expr("INTERVAL 24 HOURS"))
-    per_session = late.groupBy("ym", "customer_id", "session").agg(
+    return late.groupBy("ym").agg(
         F.count(F.lit(1)).alias("n_late_hits"),
-        F.collect_set(F.date_format("hit_ts", "yyyyMM")).alias("_months"),
-    )
-    return per_session.groupBy("ym").agg(
-        F.sum("n_late_hits").cast("bigint").alias("n_late_hits"),
-        F.count(F.col("session")).alias("n_sessions"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_months")))).cast("bigint").alias(
-            "n_event_months"
-        ),
+        F.count_distinct("customer_id", "session").alias("n_sessions"),
+        F.count_distinct(F.date_format("hit_ts", "yyyyMM")).alias("n_event_months"),
     )
 
 
@@ -206,7 +201,8 @@ def hot_customer_share(spark: SparkSession, root: str, k: int = 20) -> DataFrame
     per_customer = unique.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_hits"), F.count_distinct("session").alias("n_sessions")
     )
-    total = unique.count()
+    per_customer = cut_lineage(per_customer, "customer-hits")
+    total = per_customer.agg(F.sum("n_hits")).first()[0] or 0
     ordered = [F.col("n_hits").desc(), F.col("customer_id").asc()]
     top = per_customer.orderBy(*ordered).limit(k)
     return top.select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trailflow.operators import checks, shaping
 from trailflow.operators import navigation as nav
 from trailflow.runtime import fresh_path
-from trailflow.sources.tables import read_raw, write_parquet
+from trailflow.sources.tables import read_as_is, read_raw, write_parquet
 
 HIT_COLUMNS_EXPECTED = ("hit_id", "customer_id", "session", "hitnumber", "screen_name", "jornada")
 USER_COLUMNS = ("user_id", "user_name", "age", "gender")
@@ -84,9 +84,9 @@ def conform_holders(spark: SparkSession, root: str, output: str | None = None) -
     """
     df = shaping.rename(holders(spark, root), {"holder_id": "user_id", "full_name": "user_name"})
     df = df.withColumn("gender", F.coalesce(F.col("gender"), F.lit("unknown")))
+    if not checks.columns_match(df, USER_COLUMNS, exact=False):
+        raise ValueError(f"conformed columns {df.columns} lack some of {list(USER_COLUMNS)}")
     df = shaping.project(df, USER_COLUMNS)
-    if not checks.columns_match(df, USER_COLUMNS, exact=True):
-        raise ValueError(f"conformed columns {df.columns} differ from {list(USER_COLUMNS)}")
     if output is None:
         return df
     write_parquet(df, output, partition_by=(), mode="error")
@@ -100,7 +100,7 @@ def validate_hit_columns(
     exact: bool = True,
 ) -> DataFrame:
     """Status of each expected and actual column name of the hit table."""
-    return checks.check_columns(read_raw(spark, root, "nav_hits"), expected, exact)
+    return checks.check_columns(read_as_is(spark, root, "nav_hits"), expected, exact)
 
 
 def project_graph_inputs(spark: SparkSession, root: str) -> DataFrame:
@@ -142,18 +142,20 @@ def customer_touchpoints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_hits(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Route every raw hit to the clean or the quarantine table in one pass.
+    """Route every raw hit to the clean or the quarantine table.
 
-    With ``output``, rows are written once, partitioned by ``outcome`` (``clean`` or
-    ``quarantine``); clean rows are read back without the reason column by ``clean_hits``.
-    Returns the quarantined rows with their reason.
+    With ``output``, clean rows are written unchanged to its folder ``clean`` and the others,
+    with their reason, to ``quarantine``. Returns the quarantined rows with their reason.
     """
     tagged = read_raw(spark, root, "nav_hits").withColumn("reason", nav.quarantine_reason())
+    rejected = tagged.where(F.col("reason").isNotNull())
     if output is None:
-        return tagged.where(F.col("reason").isNotNull())
-    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    write_parquet(tagged.withColumn("outcome", outcome), output, ("outcome",), "error")
-    return spark.read.parquet(output).where(F.col("outcome") == "quarantine").drop("outcome")
+        return rejected
+    write_parquet(rejected, f"{output}/quarantine", (), "error")
+    write_parquet(
+        tagged.where(F.col("reason").isNull()).drop("reason"), f"{output}/clean", (), "error"
+    )
+    return spark.read.parquet(f"{output}/quarantine")
 
 
 def split_hits_into_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -168,11 +170,7 @@ def write_conformed_holders(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_hits(spark: SparkSession, output: str) -> DataFrame:
     """The clean table written by ``split_hits``."""
-    return (
-        spark.read.parquet(output)
-        .where(F.col("outcome") == "clean")
-        .drop("outcome", "reason")
-    )
+    return spark.read.parquet(f"{output}/clean")
 
 
 # The same results stated in portable SQL over the raw tables (checked by the tests).

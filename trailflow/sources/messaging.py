@@ -27,18 +27,23 @@ from trailflow.runtime import ship_package
 class Client(Protocol):
     def send(self, destination: str, message: str, message_id: object) -> None: ...
 
-    def close(self) -> None: ...
+    def close(self) -> None:
+        """Deliver what has been sent."""
+
+    def discard(self) -> None:
+        """Clean up after a failed task, delivering nothing more."""
 
 
 class FolderClient:
     """Deliver messages as JSON lines under ``root/<destination>/``, streamed to a staging file
     per destination and moved into place when the task's client is closed."""
 
-    def __init__(self, root: str, replace_on_retry: bool = False) -> None:
+    def __init__(self, root: str, replace_on_retry: bool = False, run: str = "") -> None:
         import pyarrow.fs as pafs
 
         self._fs, self._base = pafs.FileSystem.from_uri(root)
         self._replace = replace_on_retry
+        self._run = run
         self._open: dict[str, tuple] = {}
 
     def _stream(self, destination: str):
@@ -48,7 +53,7 @@ class FolderClient:
             stage = ctx.stageId() if ctx else 0
             folder = posixpath.join(self._base, destination)
             self._fs.create_dir(folder, recursive=True)
-            name = f"part-{stage:05d}-{part:05d}"
+            name = f"part-{self._run}-{stage:05d}-{part:05d}"
             if not self._replace:
                 name += f"-{uuid.uuid4().hex[:8]}"
             final = posixpath.join(folder, name + ".jsonl")
@@ -66,12 +71,22 @@ class FolderClient:
             self._fs.move(staging, final)
         self._open = {}
 
+    def discard(self) -> None:
+        for out, staging, _ in self._open.values():
+            out.close()
+            self._fs.delete_file(staging)
+        self._open = {}
+
 
 def folder_clients(root: str, replace_on_retry: bool = False) -> Callable[[], Client]:
-    """A picklable factory of ``FolderClient`` for ``root``."""
+    """A picklable factory of ``FolderClient`` for ``root``.
+
+    Its clients put an id of their own into file names, so that a later run adds to a queue.
+    """
+    run = uuid.uuid4().hex[:12]
 
     def make() -> Client:
-        return FolderClient(root, replace_on_retry)
+        return FolderClient(root, replace_on_retry, run)
 
     return make
 
@@ -104,7 +119,9 @@ def publish(
                 if row["_msg"] is None:
                     raise ValueError("messages must not be NULL")
                 client.send(row["_dest"], row["_msg"], row["_id"])
-        finally:
-            client.close()
+        except BaseException:
+            client.discard()
+            raise
+        client.close()
 
     rows.foreachPartition(send_all)

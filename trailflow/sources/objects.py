@@ -36,17 +36,14 @@ def fetch_from_table(requests: DataFrame, responses: DataFrame, url: str = "url"
     return requests.join(served, cond, "left").drop("_served_url")
 
 
-def http_fetch(url: str, timeout: float = 30.0, max_bytes: int = 512 << 20) -> tuple:
+def http_fetch(url: str, timeout: float = 30.0) -> tuple:
     """Fetch one URL over HTTP(S): ``(status, body, error)``; failures become error rows."""
     import urllib.error
     import urllib.request
 
     try:
         with urllib.request.urlopen(url.strip(), timeout=timeout) as resp:
-            body = resp.read(max_bytes + 1)
-            if len(body) > max_bytes:
-                return resp.status, None, f"body larger than {max_bytes} bytes"
-            return resp.status, body, None
+            return resp.status, resp.read(), None
     except urllib.error.HTTPError as exc:
         return exc.code, None, None
     except Exception as exc:

@@ -28,6 +28,11 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_as_is(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read raw table ``name`` with the columns its files have, new ones included."""
+    return spark.read.parquet(table_path(root, name))
+
+
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Resolve a table registered in the catalog by database and name."""
     return spark.table(f"`{database}`.`{table}`")
