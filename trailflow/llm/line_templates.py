@@ -31,8 +31,9 @@ VARIABLE = "<*>"
 
 def masked_tokens(line: Column) -> Column:
     """The tokens of a line; those that hold a digit are variable."""
-    tokens = F.filter(F.split(line, r"\s+"), lambda t: t != "")
-    return F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))
+    tokens = F.array_remove(F.split(line, r"\s+"), "")
+    masked = F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))
+    return F.when(line.rlike("[0-9]"), masked).otherwise(tokens)
 
 
 def templates(lines: DataFrame) -> DataFrame:
