@@ -82,16 +82,18 @@ class LanguageModel:
 def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     """Kernel ridge regression, one language against the rest, over Nyström coordinates."""
     languages = sorted(set(labels))
-    features = presence([gram_slots(text) for text in texts])
+    slots = [gram_slots(text) for text in texts]
     chosen: list[int] = []
     for language in languages:
         own = [k for k, label in enumerate(labels) if label == language]
         chosen += own[:LANDMARKS_PER_LANGUAGE]
-    landmarks = features[chosen]
+    landmarks = presence([slots[k] for k in chosen])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    coordinates = features @ landmarks.T @ whiten
+    # In slices, as the presence matrix of the whole sample would be large.
+    slices = [slots[k : k + 64] for k in range(0, len(slots), 64)]
+    coordinates = np.concatenate([presence(part) @ landmarks.T for part in slices]) @ whiten
     centre = coordinates.mean(axis=0)
     targets = np.array([[1.0 if label == x else -1.0 for x in languages] for label in labels])
     # Each language weighs as much as any other, however many texts it has.
