@@ -53,13 +53,20 @@ def test_walks_to_matches_brute_force(spark):
     totals = {r.path_length: (r.n_walks, r.n_sequences) for r in walks.walk_totals(_counts(spark), "T", 4).collect()}
     for k in range(1, 5):
         seqs = [v for s, v in want.items() if len(s) == k]
-        assert totals[k] == (Decimal(sum(seqs)), Decimal(len(seqs)))
+        assert totals[k] == (str(sum(seqs)), str(len(seqs)))
 
 
-def test_walk_counts_fail_past_38_digits(spark):
-    big = [("A", "A")] * 10**4 + [("A", "T")]
-    with pytest.raises(Exception):
-        walks.walk_totals(_counts(spark, big), "T", 11).collect()
+def test_walk_totals_are_exact_past_38_digits(spark):
+    loops = spark.createDataFrame(
+        [("A", "A", 98_765_432_109), ("A", "T", 7), ("B", "A", 10**12)], "src string, dst string, n bigint"
+    )
+    got = {r.path_length: (r.n_walks, r.n_sequences) for r in walks.walk_totals(loops, "T", 12).collect()}
+    a, b = 7, 0
+    for k in range(1, 13):
+        assert got[k] == (str(a + b), "1" if k == 1 else "2")
+        a, b = a * 98_765_432_109, a * 10**12
+    nowhere = walks.walk_totals(loops, "nowhere", 2).collect()
+    assert [(r.n_walks, r.n_sequences) for r in nowhere] == [("0", "0")] * 2
 
 
 def test_top_walks_breaks_ties_by_screens(spark):
@@ -120,14 +127,3 @@ def test_reach_probability_on_sessions(spark, sf01):
 )
 def test_walk_jobs_match_sql(spark, sf01, job, sql):
     assert_matches(job(spark, sf01), sf01, sql)
-
-
-def test_walk_totals_fail_past_38_digits_without_ansi(spark):
-    big = [("A", "A")] * 10**4 + [("A", "T")]
-    previous = spark.conf.get("spark.sql.ansi.enabled")
-    spark.conf.set("spark.sql.ansi.enabled", "false")
-    try:
-        with pytest.raises(Exception):
-            walks.walk_totals(_counts(spark, big), "T", 11).collect()
-    finally:
-        spark.conf.set("spark.sql.ansi.enabled", previous)
