@@ -54,36 +54,37 @@ def conversion_model(
     categorical: list[str],
     label: str = "label",
     test_share: float = 0.2,
-) -> tuple[DataFrame, float]:
-    """Train a logistic model of ``label`` on one-hot ``categorical`` columns.
+) -> DataFrame:
+    """Train a logistic model of ``label`` on one-hot ``categorical`` columns and score all rows.
 
     Sessions are split into training and held-out sets by a hash of their key, so the split is
-    stable across runs. Returns (every session with ``score`` and ``held_out``, area under ROC
-    on the held-out sessions).
+    stable across runs. Returns every session with ``score`` and ``held_out``. ``sessions`` is read
+    several times; write it to a table first if it is expensive.
     """
     in_test = F.pmod(F.xxhash64("customer_id", "session"), F.lit(1000)) < int(test_share * 1000)
     filled = sessions.fillna("(none)", subset=categorical).withColumn("held_out", in_test)
-    train, test = filled.where(~F.col("held_out")), filled.where(F.col("held_out"))
     stages = [
         StringIndexer(inputCols=categorical, outputCols=[f"{c}_i" for c in categorical], handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical], handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{c}_v" for c in categorical], outputCol="features"),
         LogisticRegression(labelCol=label, featuresCol="features", maxIter=50, regParam=0.01),
     ]
-    fitted = Pipeline(stages=stages).fit(train)
+    fitted = Pipeline(stages=stages).fit(filled.where(~F.col("held_out")))
     # Score with the saved model: it is the artefact a scoring job would load, and unlike the
     # fitted object it carries no training summary tied to the session.
     location = fresh_path(sessions.sparkSession, "conversion-model")
     fitted.write().save(location)
     model = PipelineModel.load(location)
-    auc = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction").evaluate(
-        model.transform(test)
-    )
-    out = model.transform(filled).select(
+    return model.transform(filled).select(
         "customer_id",
         "session",
         F.col(label).cast("int").alias(label),
         F.element_at(vector_to_array(F.col("probability")), 2).alias("score"),
         "held_out",
     )
-    return out, auc
+
+
+def ranking_quality(scored: DataFrame, label: str = "label") -> float:
+    """Area under the ROC curve of ``score`` on the held-out rows: 0.5 is chance, 1 is perfect."""
+    judge = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="score")
+    return judge.evaluate(scored.where("held_out"))

@@ -103,13 +103,24 @@ def session_transitions(
     A NULL session is one group per customer. Hits are ordered by ``number`` (NULL first) then
     ``hit_id``; ``step`` is the source hit's own number, so gaps and repeats show through.
     """
-    linked = next_in_sequence(
-        hits.select(customer, session, number, hit_id, screen),
-        keys=[customer, session],
-        order=[number, hit_id],
-        block=numeric_block(number, BLOCK_SIZE, nulls_first=True),
-        carry=[screen],
-        distinct_on=hit_id,
+    rows = hits.select(customer, session, number, hit_id, screen)
+
+    def linked_in(part: DataFrame, block: Column) -> DataFrame:
+        return next_in_sequence(
+            part,
+            keys=[customer, session],
+            order=[number, hit_id],
+            block=block,
+            carry=[screen],
+            distinct_on=hit_id,
+        )
+
+    # Lost sessions fall into one group whose numbers repeat, so ids split it further.
+    ids = F.floor(F.col(hit_id) / BLOCK_SIZE)
+    linked = linked_in(
+        rows.where(F.col(session).isNotNull()), numeric_block(number, BLOCK_SIZE)
+    ).unionByName(
+        linked_in(rows.where(F.col(session).isNull()), F.struct(F.col(number), ids.alias("ids")))
     )
     return linked.where(F.col(f"next.{screen}").isNotNull()).select(
         F.col(customer).alias("customer_id"),

@@ -19,12 +19,13 @@ _HEAD = "_head"
 _NEXT_HEAD = "_next_head"
 
 
-def numeric_block(order_col: str, size: int, nulls_first: bool = True) -> Column:
-    """Block number ``floor(order / size)``, with NULL placed in a block before (or after) all."""
-    edge = F.lit(-(2**63) if nulls_first else 2**63 - 1).cast("bigint")
-    return F.when(F.col(order_col).isNull(), edge).otherwise(
-        F.floor(F.col(order_col) / F.lit(size)).cast("bigint")
-    )
+def numeric_block(order_col: str, size: int) -> Column:
+    """Block number ``floor(order / size)``; NULL and negative numbers belong to block 0.
+
+    They sort first. A block of their own would make most keys span two blocks.
+    """
+    number = F.floor(F.col(order_col) / F.lit(size)).cast("bigint")
+    return F.greatest(F.coalesce(number, F.lit(0)), F.lit(0)).cast("bigint")
 
 
 def next_in_sequence(
