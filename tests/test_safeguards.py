@@ -85,3 +85,20 @@ def test_frequent_items_among_many_rare_ones(spark):
     assert found.keys() == {("hot",), ("warm",)}
     assert abs(found["hot",] - 90_000) <= 4_500 and abs(found["warm",] - 3_000) <= 150
     assert estimates.frequent_items(rows.limit(0), "path", 0.01, 0.005).count() == 0
+
+
+def test_broadcasts_are_bounded_in_rows_and_bytes(spark):
+    from trailflow.runtime import broadcast_if_small
+
+    rows = [(1, "x" * 1000, [("a" * 500, 1)], {"k": "v" * 500}, [1] * 100), (None,) * 5]
+    schema = "id int, t string, l array<struct<s: string, n: int>>, m map<string, string>, a array<int>"
+    df = spark.createDataFrame(rows, schema)
+
+    def hinted(frame):
+        return "broadcast" in frame._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(broadcast_if_small(df))
+    assert not hinted(broadcast_if_small(df, max_rows=1))
+    assert not hinted(broadcast_if_small(df, max_bytes=2500))
+    assert hinted(broadcast_if_small(df, max_bytes=4000))
+    assert hinted(broadcast_if_small(df.limit(0)))

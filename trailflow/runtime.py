@@ -10,12 +10,27 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DataType,
+    DatetimeType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 #: Largest row count a derived lookup table may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+#: Largest size of its values, about as they lie in memory.
+BROADCAST_MAX_BYTES = 128 * 2**20
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -49,13 +64,35 @@ def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
-
-    The row count is measured (one job), so the broadcast side has a proven size; larger
-    tables fall back to a shuffle join. Materialise ``df`` first if it is expensive.
+def value_bytes(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes, by its content where its length varies."""
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        fixed = isinstance(kind.elementType, (NumericType, BooleanType, DatetimeType))
+        sizes = F.transform(value, lambda x: value_bytes(x, kind.elementType).cast("bigint"))
+        size = F.size(value) * 8 if fixed else F.aggregate(sizes, F.lit(0).cast("bigint"), add)
+    elif isinstance(kind, StructType):
+        size = reduce(add, (value_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(0))
+    elif isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        size = value_bytes(F.map_keys(value), keys) + value_bytes(F.map_values(value), values)
+    else:
+        return F.lit(8)
+    return F.coalesce(size, F.lit(0)) + 8
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most so many rows and bytes, else unchanged.
+
+    Both are measured (one job), so the broadcast side has a proven size; larger tables fall back
+    to a shuffle join. Materialise ``df`` first if it is expensive.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    row = reduce(add, (value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema), F.lit(0))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(row.cast("bigint"))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 @contextmanager
