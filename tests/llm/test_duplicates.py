@@ -130,6 +130,17 @@ def test_passages_shared_by_documents_are_found_wherever_they_stand(spark):
     assert passages.repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_passages_with_a_changed_word_are_found_whole(spark):
+    texts = []
+    for k in range(12):
+        passage = prose(800 + k, 50 + k)
+        texts += [(2 * k, f"{prose(k, 40)} first {passage} last"), (2 * k + 1, f"{prose(50 + k, 30)} one {edited(passage, 25)} two")]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    found = sorted((r.doc_id, r.word_start, r.word_end, r.keep_id, r.removed) for r in rows)
+    wanted = [(2 * k, 41, 91 + k, 2 * k, False) for k in range(12)]
+    assert found == sorted(wanted + [(2 * k + 1, 31, 81 + k, 2 * k, True) for k in range(12)])
+
+
 def test_recurring_lines_are_dropped_with_their_variable_fields(spark):
     names = ["Ada", "Bo", "Cy", "Di", "Ed", "Flo"]
     texts = [

@@ -1,20 +1,18 @@
 """Substring deduplication: passages that several documents share, wherever they stand.
 
-Shared passages start and end in the middle of other text, so paragraphs can't be taken from line
-breaks. Instead a paragraph starts at each word whose surroundings hash lowest within a window. A
-passage has the same lowest hashes in every document, so each passage of at least two windows
-holds a whole paragraph that all its documents share. Paragraphs get MinHash bands, tuned for high
-recall; those that collide in a band are verified by exact Jaccard similarity, and components of
-similar paragraphs decide what is removed: all of them but those of the first document.
+Shared passages start and end in the middle of other text, so they can't be taken from line breaks.
+Instead every run of some words has an anchor, the one of its shorter runs that hashes lowest, which
+is the same in every document. Around anchors that several documents have, all runs are compared, so
+no equal run is missed. Each is then extended in both documents, word by word and across changed
+words, to the longest passage whose Jaccard similarity is high enough. The first document that has a
+passage keeps it.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailflow.llm.components import connected_components
@@ -22,140 +20,185 @@ from trailflow.llm.words import SHINGLE_WORDS, by_slices, shingle_hashes, word_h
 from trailflow.runtime import broadcast_if_small, cut_lineage, ship_package
 
 SIMILAR = 0.8
-#: Words of a paragraph, and of the window in which one starts. Passages of twice as many words
-#: and two more are always found.
-PARAGRAPH_WORDS = 24
-#: Share of the similar paragraphs that must collide in a band.
-RECALL = 0.95
+#: Words of an anchor, and of the equal run that each shared passage holds.
+ANCHOR_WORDS = 11
+RUN_WORDS = 2 * ANCHOR_WORDS
+#: Words in either document among which the text may agree again after a change.
+CHANGED_WORDS = 48
+#: Largest size of the first documents' texts that every task may hold.
+HELD_BYTES = 2**25
 
 
-def band_count(threshold: float = SIMILAR, recall: float = RECALL) -> int:
-    """Bands of one MinHash value each that find a pair at the threshold often enough."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold) - 1e-9)
+def anchor_places(anchors: np.ndarray) -> np.ndarray:
+    """Where the lowest hash of each run stands, the first if equal."""
+    size = RUN_WORDS - ANCHOR_WORDS + 1
+    if len(anchors) < size:
+        return np.zeros(0, int)
+    windows = np.lib.stride_tricks.sliding_window_view(anchors, size)
+    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
-def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
-    """Where paragraphs start: at the lowest shingle hash of each window, the first if equal."""
-    if len(shingles) < PARAGRAPH_WORDS - SHINGLE_WORDS + 1:
-        return np.zeros(0, int)
-    size = min(PARAGRAPH_WORDS, len(shingles))
-    windows = np.lib.stride_tricks.sliding_window_view(shingles, size)
-    starts = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return starts[starts <= len(shingles) - (PARAGRAPH_WORDS - SHINGLE_WORDS + 1)]
+def flat_batch(ids: pa.Array, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """``id, at, key`` from each row's places and keys."""
+    rows = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
+    ats = np.concatenate([np.zeros(0, int), *(at for at, _ in found)])
+    keys = np.concatenate([np.zeros(0, np.uint64), *(key for _, key in found)])
+    return pa.record_batch(
+        [ids.take(pa.array(rows, pa.int64())), pa.array(ats, pa.int32()), keys.view(np.int64)],
+        ["id", "at", "key"],
+    )
 
 
-def paragraph_shingles(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A row of shingle hashes for each paragraph."""
-    return shingles[starts[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)]
+def shared_keys(places: DataFrame) -> DataFrame:
+    """The keys of ``id, at, key`` that several documents have, and the ``first`` place of each."""
+    return (
+        places.groupBy("key")
+        .agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
+        .where("first.id != last")
+        .drop("last")
+    )
 
 
-def paragraphs(texts: DataFrame) -> DataFrame:
-    """``id, at, same, code, bands`` for each paragraph of rows ``id, text``.
+def equal_runs(texts: DataFrame) -> DataFrame:
+    """``id, at, key`` of the runs of ``RUN_WORDS`` words around anchors of several documents."""
+    columns = f"id {texts.schema['id'].dataType.simpleString()}, at int, key bigint"
 
-    ``at`` is the number of its first word, ``same`` is equal for equal paragraphs, and ``code``
-    holds one bit of each of 64 MinHash values, which tells similar paragraphs from others.
-    """
-    bands = band_count()
-    kind = texts.schema["id"].dataType
-
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, ats = [np.zeros(0, int)], [np.zeros(0, int)]
-        sets = [np.zeros((0, len(WEIGHTS)), np.uint64)]
-        for row, text in enumerate(map(pa.StringScalar.as_py, batch.column(1))):
-            shingles = shingle_hashes(word_hashes(text))
-            starts = paragraph_starts(shingles)
-            if len(starts):
-                rows.append(np.full(len(starts), row))
-                ats.append(starts)
-                sets.append(paragraph_shingles(shingles, starts))
-        held = np.concatenate(sets)
-        least = np.stack([(held * f).min(axis=1) for f in FACTORS], axis=1)
-        bits = np.packbits((least >> np.uint64(20) & np.uint64(1)).astype(bool), axis=1)
-        same = (held * WEIGHTS).sum(axis=1, dtype=np.uint64)
-        ends = np.arange(len(held) + 1, dtype=np.int32) * bands
-        values = np.ascontiguousarray(least[:, :bands]).ravel()
-        return pa.record_batch(
-            [
-                batch.column(0).take(pa.array(np.concatenate(rows))),
-                pa.array(np.concatenate(ats), pa.int32()),
-                pa.array(same.view(np.int64)),
-                pa.array(bits.view(np.int64).ravel()),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64))),
-            ],
-            ["id", "at", "same", "code", "bands"],
-        )
+    def anchors_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        for text in map(pa.StringScalar.as_py, batch.column(1)):
+            words = word_hashes(text)
+            anchors = shingle_hashes(words, ANCHOR_WORDS)
+            at = anchor_places(anchors)
+            found.append((at, anchors[at]))
+        return flat_batch(batch.column(0), found)
 
-    return texts.mapInArrow(
-        by_slices(cut, 64),
-        f"id {kind.simpleString()}, at int, same bigint, code bigint, bands array<bigint>",
-    )
+    def runs_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        for text, places in zip(batch.column(1), batch.column(2), strict=True):
+            runs = shingle_hashes(word_hashes(text.as_py()), RUN_WORDS)
+            near = places.values.to_numpy()[:, None] - np.arange(RUN_WORDS - ANCHOR_WORDS + 1)
+            at = np.unique(near[(near >= 0) & (near < len(runs))])
+            found.append((at, runs[at]))
+        return flat_batch(batch.column(0), found)
 
+    anchors = cut_lineage(texts.mapInArrow(by_slices(anchors_of, 64), columns), "anchors")
+    shared = cut_lineage(shared_keys(anchors).select("key"), "shared-anchors")
+    places = anchors.join(broadcast_if_small(shared), "key").groupBy("id")
+    places = cut_lineage(places.agg(F.collect_set("at").alias("places")), "anchor-places")
+    located = texts.join(broadcast_if_small(places), "id").select("id", "text", "places")
+    return cut_lineage(located.mapInArrow(by_slices(runs_of, 64), columns), "runs")
 
-_RANDOM = np.random.default_rng(5)
-#: Multipliers of the 64 hash functions, and of the shingles in a paragraph's own hash.
-FACTORS = _RANDOM.integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
-WEIGHTS = np.arange(1, 2 * (PARAGRAPH_WORDS - SHINGLE_WORDS + 1), 2, dtype=np.uint64)
 
+def agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many leading values are equal."""
+    size, done = min(len(a), len(b)), 0
+    step = 64
+    while done < size:
+        differ = a[done : min(done + step, size)] != b[done : min(done + step, size)]
+        if differ.any():
+            return done + int(differ.argmax())
+        done += step
+        step *= 2
+    return size
 
-def colliding(texts: DataFrame) -> DataFrame:
-    """``id, at, same, code, hub, hub_code``: paragraphs that meet others' paragraphs in a band.
 
-    A band's paragraphs all pair up with one of them, its hub, not with each other.
+def blocks_after(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Start in ``a``, start in ``b`` and length of the runs that agree, from the first words on.
+
+    Between two runs lie at most ``CHANGED_WORDS`` words in each. Later runs have a shingle at least.
     """
-    found = cut_lineage(paragraphs(texts), "paragraphs").select(
-        "id", "at", "same", "code", F.posexplode("bands").alias("band", "value")
-    )
-    found = found.withColumn("key", F.xxhash64("band", "value"))
-    hubs = (
-        found.groupBy("key")
-        .agg(
-            F.min(F.struct("same", "code")).alias("hub"),
-            F.min("id").alias("first"),
-            F.max("id").alias("last"),
-        )
-        .where("first != last")
-        .select("key", F.col("hub.same").alias("hub"), F.col("hub.code").alias("hub_code"))
-    )
-    hubs = broadcast_if_small(cut_lineage(hubs, "bands"))
-    return found.join(hubs, "key").select("id", "at", "same", "code", "hub", "hub_code")
-
-
-def verified(links: DataFrame, members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Those links ``same, hub`` whose paragraphs have an exact Jaccard similarity that high."""
-    wanted = links.select("same").union(links.select("hub")).distinct()
-    places = members.groupBy("same").agg(F.min(F.struct("id", "at")).alias("place"))
-    by_text = (
-        places.join(wanted, "same")
-        .groupBy("place.id")
-        .agg(F.collect_list(F.struct("place.at", "same")).alias("places"))
-    )
-    located = texts.join(broadcast_if_small(cut_lineage(by_text, "places")), "id").dropDuplicates(
-        ["id"]
+    blocks = [(0, 0, agreeing(a, b))]
+    while True:
+        x, y, size = blocks[-1]
+        x, y = x + size, y + size
+        most = CHANGED_WORDS + SHINGLE_WORDS
+        left, right = a[x : x + most], b[y : y + most]
+        if min(len(left), len(right)) < SHINGLE_WORDS:
+            return blocks
+        same = shingle_hashes(left)[:, None] == shingle_hashes(right)
+        if not same.any():
+            return blocks
+        i, j = np.nonzero(same)
+        best = int((i + j).argmin())
+        x, y = x + int(i[best]), y + int(j[best])
+        blocks.append((x, y, agreeing(a[x:], b[y:])))
+
+
+def whole_passage(
+    a: np.ndarray, b: np.ndarray, i: int, j: int, threshold: float
+) -> tuple[int, int, int, int]:
+    """Start and end in ``a`` and in ``b`` of the longest similar passage around an equal run.
+
+    The Jaccard similarity m / (p + q - m) of p and q shingles with m in common reaches the threshold
+    t if (1 + t) m - t (p + q) isn't negative, which is a sum over the runs and what lies between.
+    """
+
+    def reach(blocks: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+        x, y, size = np.array(blocks).T
+        shared = np.cumsum(size) - (SHINGLE_WORDS - 1) * np.arange(len(size))
+        ends = np.stack([x + size, y + size], axis=1)
+        return ends, (1 + threshold) * shared - threshold * ends.sum(axis=1)
+
+    after, gain = reach(blocks_after(a[i:], b[j:]))
+    before, other_gain = reach(blocks_after(a[:i][::-1], b[:j][::-1]))
+    # The first run ends in the middle of the passage, so its last shingles count once.
+    own = (SHINGLE_WORDS - 1) * (threshold - 1)
+    best = np.maximum.accumulate(gain[::-1])[::-1]
+    last = np.searchsorted(-best, other_gain + own + 1e-9, side="right") - 1
+    sizes = np.where(last >= 0, after[last, 0] + before[:, 0], -1)
+    k = int(sizes.argmax())
+    (left, other_left), (right, other_right) = before[k], after[last[k]]
+    return i - int(left), i + int(right), j - int(other_left), j + int(other_right)
+
+
+def passages_of_pair(
+    a: np.ndarray, b: np.ndarray, seeds: np.ndarray, threshold: float
+) -> list[tuple[int, int, int, int]]:
+    """The passages around equal runs that start at each ``(i, j)`` of ``seeds``, each once."""
+    found, covered = [], 0
+    for i, j in seeds[np.lexsort((seeds[:, 1], seeds[:, 0]))].tolist():
+        if i + RUN_WORDS > covered and np.array_equal(a[i : i + RUN_WORDS], b[j : j + RUN_WORDS]):
+            found.append(whole_passage(a, b, i, j, threshold))
+            covered = max(covered, found[-1][1])
+    return found
+
+
+def pairs_to_compare(runs: DataFrame) -> DataFrame:
+    """``id, other, seeds``: each document with the first that has one of its runs, and where."""
+    firsts = broadcast_if_small(cut_lineage(shared_keys(runs), "first-runs"))
+    return (
+        runs.join(firsts, "key")
+        .where(F.col("id") != F.col("first.id"))
+        .groupBy("id", F.col("first.id").alias("other"))
+        .agg(F.collect_set(F.struct("at", F.col("first.at").alias("to"))).alias("seeds"))
     )
 
-    def shingles_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sames, sets = [], []
-        for text, places in zip(batch.column(0), batch.column(1), strict=True):
-            shingles = shingle_hashes(word_hashes(text.as_py())).view(np.int64)
-            for place in places.as_py():
-                at = place["at"]
-                sames.append(place["same"])
-                sets.append(shingles[at : at + PARAGRAPH_WORDS - SHINGLE_WORDS + 1])
+
+def copied_passages(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """``id, start, end, other, from, to``: passages of a document and where ``other`` has them."""
+    kind = texts.schema["id"].dataType.simpleString()
+    others = texts.join(broadcast_if_small(pairs.select("other").distinct()), F.expr("id = other"))
+    others = others.groupBy("other").agg(F.min("text").alias("held"))
+    others = broadcast_if_small(cut_lineage(others, "first-texts"), max_bytes=HELD_BYTES)
+    both = texts.join(broadcast_if_small(pairs, max_bytes=HELD_BYTES), "id").join(others, "other")
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for at in range(batch.num_rows):
+            seeds = batch.column(4)[at].values
+            places = np.stack([seeds.field(k).to_numpy() for k in (0, 1)], axis=1)
+            a, b = (word_hashes(batch.column(k)[at].as_py()) for k in (2, 3))
+            rows += [(at, *found) for found in passages_of_pair(a, b, places, threshold)]
+        table = np.array(rows, np.int64).reshape(-1, 5)
+        ids, others = (batch.column(k).take(pa.array(table[:, 0])) for k in (0, 1))
+        start, end, begin, to = (pa.array(table[:, k].astype(np.int32)) for k in range(1, 5))
         return pa.record_batch(
-            [pa.array(sames, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["same", "held"]
+            [ids, start, end, others, begin, to], ["id", "start", "end", "other", "from", "to"]
         )
 
-    sets = cut_lineage(
-        located.select("text", "places").mapInArrow(
-            by_slices(shingles_of), "same bigint, held array<bigint>"
-        ),
-        "paragraph-sets",
-    )
-    both = links.join(sets, "same").join(
-        sets.select(F.col("same").alias("hub"), F.col("held").alias("other")), "hub"
+    return both.select("id", "other", "text", "held", "seeds").mapInArrow(
+        by_slices(compare, 64), f"id {kind}, start int, end int, other {kind}, from int, to int"
     )
-    share = F.size(F.array_intersect("held", "other")) / F.size(F.array_union("held", "other"))
-    return both.where(share >= threshold).select("same", "hub")
 
 
 def repeated_passages(
@@ -164,47 +207,57 @@ def repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per paragraph that other documents share: where it is, and whether it goes.
+    """One row per passage that a document shares with others: where it is, and whether it goes.
 
     Columns: the id, ``word_start`` and ``word_end`` (numbers of words from 0, the end exclusive),
-    ``passage_id`` (equal for similar paragraphs), ``keep_id`` (the smallest id of a document that
-    has the passage) and ``removed``, which is true in all other documents. Repeats within one
-    document stay. Texts shorter than a paragraph, null and empty ones, and rows with a null id
-    have no rows. Rows that repeat an id count as one document, which should have one text.
+    ``passage_id`` (equal for copies of one passage), ``keep_id`` (the smallest id of a document
+    that has the passage) and ``removed``, which is true in all other documents. Passages hold at
+    least ``RUN_WORDS`` equal words in a row, and those of a document can overlap: a word goes if
+    any of them is removed. Repeats within one document stay. Shorter texts, null and empty ones,
+    and rows with a null id have no rows. Rows that repeat an id count as one document, which
+    should have one text.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).where(
         "id is not null and text is not null"
     )
-    members = cut_lineage(colliding(texts), "colliding-paragraphs")
-    # Bits agree for half of the values that differ. Five standard deviations are allowed for.
-    agree = (1 + threshold) / 2
-    least = 64 * agree - 5 * math.sqrt(64 * agree * (1 - agree))
-    links = members.where(
-        (F.col("same") != F.col("hub"))
-        & (64 - F.bit_count(F.col("code").bitwiseXOR(F.col("hub_code"))) >= least)
+    pairs = cut_lineage(pairs_to_compare(equal_runs(texts)), "pairs")
+    copies = cut_lineage(copied_passages(texts, pairs, threshold).distinct(), "copies")
+    # What a document keeps for others is one passage as far as it overlaps.
+    places = copies.select("other", "from", "to").distinct()
+    before = Window.partitionBy("other").orderBy("from", "to")
+    reached = F.max("to").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reached.isNull() | (F.col("from") >= reached), F.col("from"))
+    places = places.withColumn("begin", begins).withColumn(
+        "begin", F.last("begin", ignorenulls=True).over(before)
     )
-    links = cut_lineage(links.select("same", "hub").distinct(), "similar-paragraphs")
-    pairs = cut_lineage(verified(links, members, texts, threshold), "verified-paragraphs")
-    groups = connected_components(pairs, "same", "hub").withColumnRenamed("node", "same")
-    placed = (
-        members.select("id", "at", "same")
-        .distinct()
-        .join(broadcast_if_small(groups), "same", "left")
-        .withColumn("passage_id", F.coalesce("component", "same"))
+    places = cut_lineage(places.withColumn("passage", F.xxhash64("other", "begin")), "places")
+    kept = places.groupBy("passage", F.col("other").alias("id")).agg(
+        F.min("begin").alias("start"), F.max("to").alias("end")
     )
-    placed = cut_lineage(placed.select("id", "at", "passage_id"), "placed-paragraphs")
-    shared = (
-        placed.groupBy("passage_id")
-        .agg(F.min("id").alias("keep_id"), F.max("id").alias("last"))
-        .where("keep_id != last")
-        .drop("last")
+    removed = copies.join(places, ["other", "from", "to"]).select("id", "start", "end", "passage")
+    removed = cut_lineage(removed, "removed")
+    # A passage kept for others that is itself a copy leads on to the one that it repeats.
+    wider = removed.select(
+        "id", F.col("start").alias("a"), F.col("end").alias("b"), F.col("passage").alias("origin")
+    )
+    inside = kept.join(wider, "id").where("a <= start and end <= b")
+    inside = cut_lineage(inside.select("passage", "origin").distinct(), "chains")
+    groups = connected_components(inside, "passage", "origin").withColumnRenamed("node", "passage")
+    kept = kept.join(broadcast_if_small(inside.select("passage").distinct()), "passage", "anti")
+    rows = removed.withColumn("removed", F.lit(True)).unionByName(
+        kept.withColumn("removed", F.lit(False))
+    )
+    rows = rows.join(broadcast_if_small(groups), "passage", "left").withColumn(
+        "passage_id", F.coalesce("component", "passage")
     )
-    return placed.join(shared, "passage_id").select(
+    rows = cut_lineage(rows.drop("component", "passage"), "passages")
+    keeps = rows.where("not removed").groupBy("passage_id").agg(F.min("id").alias("keep_id"))
+    return rows.join(broadcast_if_small(keeps), "passage_id").select(
         F.col("id").alias(id_column),
-        F.col("at").alias("word_start"),
-        (F.col("at") + PARAGRAPH_WORDS).alias("word_end"),
+        F.col("start").alias("word_start"),
+        F.col("end").alias("word_end"),
         "passage_id",
         "keep_id",
-        (F.col("id") != F.col("keep_id")).alias("removed"),
+        "removed",
     )
