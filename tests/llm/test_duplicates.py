@@ -141,6 +141,19 @@ def test_passages_with_a_changed_word_are_found_whole(spark):
     assert found == sorted(wanted + [(2 * k + 1, 31, 81 + k, 2 * k, True) for k in range(12)])
 
 
+def test_equal_passages_are_reported_from_their_first_word_to_their_last(spark):
+    common = prose(900, 22)
+    texts = [(k, f"{prose(k, 50)} a{k} {common} b{k} {prose(30 + k, 40)}") for k in range(4)]
+    wide = f"{prose(901, 12)} {common} {prose(902, 12)}"
+    texts += [(k, f"{prose(k, 30)} a{k} {wide} b{k} {prose(30 + k, 40)}") for k in (10, 11)]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.word_start, r.word_end) for r in rows if r.doc_id < 10} == {(51, 73)}
+    assert {r.doc_id for r in rows if not r.removed} == {0, 10}
+    for doc, wanted in ((1, (51, 73)), (11, (31, 77))):
+        removed = [(r.word_start, r.word_end) for r in rows if r.doc_id == doc and r.removed]
+        assert (min(a for a, _ in removed), max(b for _, b in removed)) == wanted
+
+
 def test_recurring_lines_are_dropped_with_their_variable_fields(spark):
     names = ["Ada", "Bo", "Cy", "Di", "Ed", "Flo"]
     texts = [
