@@ -174,3 +174,11 @@ def test_recurring_lines_are_dropped_with_their_variable_fields(spark):
     odd = line_templates.drop_recurring_lines(documents(spark, ODD_TEXTS)).collect()
     assert sorted(((r.doc_id, r.text) for r in odd), key=repr) == sorted(ODD_TEXTS, key=repr)
     assert line_templates.drop_recurring_lines(documents(spark, [])).count() == 0
+
+
+def test_short_recurring_lines_are_dropped(spark):
+    texts = [(k, f"{prose(k, 9)}\nPage {k}\n\n无空格的页脚\n{prose(50 + k, 1)}{k}x\nAll rights") for k in range(12)]
+    rows = line_templates.drop_recurring_lines(documents(spark, texts), recurring=12).collect()
+    for row in rows:
+        lines = dict(texts)[row.doc_id].split("\n")
+        assert (row.n_dropped, row.text) == (3, "\n".join([lines[0], "", lines[4]]))

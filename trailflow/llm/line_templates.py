@@ -20,8 +20,9 @@ from trailflow.runtime import broadcast_if_small, cut_lineage, ship_package
 
 #: Leading tokens that the tree follows.
 LEADING = 2
-#: Lines with fewer tokens are never dropped.
-FEWEST_TOKENS = 3
+#: In lines of at most so many tokens only the digits are variable, not the tokens that hold them.
+#: Else unrelated lines, such as sentences in a script without spaces, would have the same template.
+SHORT = 2
 #: Share of a template's places that a line must agree with.
 AGREEMENT = 0.7
 #: A template recurs if it occurs in so many different texts.
@@ -30,9 +31,11 @@ VARIABLE = "<*>"
 
 
 def masked_tokens(line: Column) -> Column:
-    """The tokens of a line; those that hold a digit are variable."""
+    """The tokens of a line; those that hold a digit are variable, in short lines only the digits."""
     tokens = F.array_remove(F.split(line, r"\s+"), "")
     masked = F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))
+    digits = F.transform(tokens, lambda t: F.regexp_replace(t, "[0-9]+", VARIABLE))
+    masked = F.when(F.size(tokens) <= SHORT, digits).otherwise(masked)
     return F.when(line.rlike("[0-9]"), masked).otherwise(tokens)
 
 
@@ -87,7 +90,7 @@ def recurring_lines(
     split = texts.select(
         "id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("at", "l")
     ).select("id", "copy", "at", masked_tokens(F.col("l")).alias("tokens"))
-    split = split.where(F.size("tokens") >= FEWEST_TOKENS)
+    split = split.where(F.size("tokens") > 0)
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("leaf")
     keyed = split.select("id", "copy", "at", leaf, F.xxhash64("tokens").alias("line"))
     keyed = cut_lineage(keyed, "line-keys")
