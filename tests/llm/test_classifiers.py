@@ -104,3 +104,16 @@ def test_secrets_by_pattern_and_by_format(spark):
     assert [(s.kind, s.start) for s in rows[201]] == [("assign", texts[-1][1].index("API_KEY"))]
     assert all(rows[1000 + i] == [] for i, _ in ODD_TEXTS if i)
     assert secrets.find_secrets(documents(spark, [])).count() == 0
+
+
+def test_many_unlabelled_credentials_are_found_by_format(spark):
+    # All credentials and card numbers here are random strings made up for the test.
+    rng = random.Random(9)
+    lower, digits = "0123456789abcdef", "0123456789"
+    texts = [(k, f"{prose(k, 5)} token: {fake(rng, lower, 20)}") for k in range(200)]
+    texts += [(1000 + k, f"see {fake(rng, lower, 20)} there") for k in range(1500)]
+    texts += [(3000 + k, f"order-2021-final-report-{k} card {fake(rng, digits, 16)}") for k in range(80)]
+    rows = {r.doc_id: r.secrets for r in secrets.find_secrets(documents(spark, texts)).collect()}
+    found = [[(s.start, s.end) for s in rows[1000 + k]] == [(4, 24)] for k in range(1500)]
+    assert np.mean(found) > 0.95
+    assert all(rows[3000 + k] == [] for k in range(80))

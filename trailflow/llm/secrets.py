@@ -5,17 +5,20 @@ sample of them trains one probabilistic automaton per kind: strings become chara
 prefix tree counts them, and states whose continuations are statistically compatible are merged,
 so that the automaton generalises to unseen strings. Every other word that could be a credential
 is scored: it is reported if an automaton finds its format much likelier than one trained on
-ordinary words of the same documents does.
+ordinary words of the same documents does. Words that are as likely as labelled credentials, and
+whose shape is no more frequent than chance makes it, don't count as ordinary.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass, field
+from statistics import fmean
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +42,8 @@ SAMPLE = 1000
 CONFIDENCE = 0.05
 #: Log-likelihood per character by which the credential format must win.
 MARGIN = 0.5
+#: Standard deviations by which a credential can be likelier than the average one.
+DEVIATIONS = 2.5
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
@@ -162,6 +167,27 @@ class FormatAutomaton:
         return total / max(len(word), 1)
 
 
+class UsualFormat:
+    """Tells which words look like further credentials of the kind that an automaton has learned."""
+
+    def __init__(self, automaton: FormatAutomaton, words: set[str]) -> None:
+        self.automaton = automaton
+        scores = {word: automaton.likelihood(word) for word in words}
+        self.mean = fmean(scores.values())
+        self.spread = math.sqrt(fmean((s - self.mean) ** 2 * len(w) for w, s in scores.items()))
+
+    def explains(self, word: str, n: int, total: int) -> bool:
+        """Whether ``n`` of ``total`` words can have this shape because they are credentials.
+
+        Numbers of one length, for example, are likelier than credentials, and far more frequent
+        than credentials without a letter.
+        """
+        score = self.automaton.likelihood(word)
+        most = self.mean + DEVIATIONS * self.spread / math.sqrt(len(word))
+        by_chance = total * math.exp(score * len(word))
+        return self.mean - MARGIN <= score <= most and n <= 1 + 3 * by_chance
+
+
 def candidates(text: str, found: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
     """Start and end of all words that could be credentials and lie outside the spans found."""
     spans = [m.span() for m in CANDIDATE.finditer(text)]
@@ -222,32 +248,53 @@ def learn_formats(texts: DataFrame) -> tuple[dict[str, FormatAutomaton], FormatA
     """An automaton for each kind of credential, and one for ordinary words.
 
     They learn from a bounded sample of distinct shapes with their counts: at most ``SAMPLE`` for
-    each kind, chosen by hash.
+    each kind, chosen by hash. Shapes that credentials explain are left out of the ordinary ones
+    before that, so that many unlabelled credentials don't pass for ordinary words.
     """
 
     def collect(batch: pa.RecordBatch) -> pa.RecordBatch:
-        seen: Counter[tuple[str, str]] = Counter()
+        seen: Counter[tuple[str, str, int]] = Counter()
         for text in map(pa.StringScalar.as_py, batch.column(1)):
             found = base_spans(text)
             for kind, start, end in found:
                 value = re.split(r"[:=\x20\"']+", text[start:end], maxsplit=1)[-1]
-                seen[kind, shape(value if kind == "assign" else text[start:end])] += 1
+                seen[kind, shape(value if kind == "assign" else text[start:end]), 0] += 1
             for start, end in candidates(text, found):
-                seen["ordinary", shape(text[start:end])] += 1
-        kinds, shapes = [k for k, _ in seen], [s for _, s in seen]
-        return pa.record_batch([kinds, shapes, list(seen.values())], RAW)
+                word = text[start:end]
+                seen["ordinary", shape(word), xxhash.xxh3_64_intdigest(word) >> 1] += 1
+        columns = [[key[k] for key in seen] for k in range(3)]
+        return pa.record_batch([*columns, list(seen.values())], RAW)
 
-    seen = texts.mapInArrow(by_slices(collect, 1000), "kind string, shape string, n bigint")
+    seen = texts.mapInArrow(
+        by_slices(collect, 1000), "kind string, shape string, word bigint, n bigint"
+    )
     counted = cut_lineage(
-        seen.groupBy("kind", "shape").agg(F.sum("n").alias("n")), "credential-shapes"
+        seen.groupBy("kind", "shape").agg(
+            F.sum("n").alias("n"), F.count_distinct("word").alias("words")
+        ),
+        "credential-shapes",
     )
-    words = defaultdict(list)
-    for kind in (*KINDS[:3], "ordinary"):
-        rows = counted.where(F.col("kind") == kind).orderBy(F.xxhash64("shape"), "shape")
-        for row in rows.limit(SAMPLE).collect():
-            words[kind] += [row["shape"]] * min(row["n"], 100)
-    ordinary = FormatAutomaton(words.pop("ordinary", []))
-    return {kind: FormatAutomaton(found) for kind, found in words.items()}, ordinary
 
+    def sample(shapes: DataFrame) -> list[str]:
+        rows = shapes.orderBy(F.xxhash64("shape"), "shape").limit(SAMPLE).collect()
+        return [row["shape"] for row in rows for _ in range(min(row["n"], 100))]
 
-RAW = pa.schema([("kind", pa.string()), ("shape", pa.string()), ("n", pa.int64())])
+    learned = {kind: sample(counted.where(F.col("kind") == kind)) for kind in KINDS[:3]}
+    formats = {kind: FormatAutomaton(words) for kind, words in learned.items() if words}
+    usual = [UsualFormat(automaton, set(learned[kind])) for kind, automaton in formats.items()]
+    others = counted.where("kind = 'ordinary'").select("shape", "n", "words")
+    total = others.agg(F.sum("words")).first()[0] or 0
+    shared = texts.sparkSession.sparkContext.broadcast(usual)
+
+    def ordinary(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)
+        keep = [not any(u.explains(word, n, total) for u in shared.value) for word, n in rows]
+        return batch.filter(pa.array(keep, pa.bool_()))
+
+    others = others.mapInArrow(by_slices(ordinary, 1000), others.schema)
+    return formats, FormatAutomaton(sample(others))
+
+
+RAW = pa.schema(
+    [("kind", pa.string()), ("shape", pa.string()), ("word", pa.int64()), ("n", pa.int64())]
+)
