@@ -117,3 +117,13 @@ def test_many_unlabelled_credentials_are_found_by_format(spark):
     found = [[(s.start, s.end) for s in rows[1000 + k]] == [(4, 24)] for k in range(1500)]
     assert np.mean(found) > 0.95
     assert all(rows[3000 + k] == [] for k in range(80))
+
+
+def test_long_credentials_are_reported_to_their_end(spark):
+    # All credentials here are random strings made up for the test.
+    rng = random.Random(10)
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    texts = [(k, f"{prose(k, 5)} token: {fake(rng, upper, 60)}") for k in range(200)]
+    texts += [(1000, f"see {fake(rng, upper, 700)} there")]
+    rows = {r.doc_id: r.secrets for r in secrets.find_secrets(documents(spark, texts)).collect()}
+    assert [(s.kind, s.start, s.end) for s in rows[1000]] == [("format", 4, 704)]

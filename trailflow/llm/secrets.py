@@ -35,9 +35,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "format")
 
 #: What may be a credential: a long word of the usual characters with a digit in it.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,200}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 #: Values of each kind to learn from, and ordinary words, at most.
 SAMPLE = 1000
+#: Leading characters of a word whose classes are learned from; scores take all of them.
+LEARNED_CHARACTERS = 200
 #: Merging compares states by Hoeffding's bound at this confidence.
 CONFIDENCE = 0.05
 #: Log-likelihood per character by which the credential format must win.
@@ -261,7 +263,8 @@ def learn_formats(texts: DataFrame) -> tuple[dict[str, FormatAutomaton], FormatA
                 seen[kind, shape(value if kind == "assign" else text[start:end]), 0] += 1
             for start, end in candidates(text, found):
                 word = text[start:end]
-                seen["ordinary", shape(word), xxhash.xxh3_64_intdigest(word) >> 1] += 1
+                digest = xxhash.xxh3_64_intdigest(word) >> 1
+                seen["ordinary", shape(word[:LEARNED_CHARACTERS]), digest] += 1
         columns = [[key[k] for key in seen] for k in range(3)]
         return pa.record_batch([*columns, list(seen.values())], RAW)
 
