@@ -35,7 +35,8 @@ def anchor_places(anchors: np.ndarray) -> np.ndarray:
     if len(anchors) < size:
         return np.zeros(0, int)
     windows = np.lib.stride_tricks.sliding_window_view(anchors, size)
-    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    places = windows.argmin(axis=1) + np.arange(len(windows))
+    return places[np.diff(places, prepend=-1) > 0]
 
 
 def flat_batch(ids: pa.Array, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -102,45 +103,59 @@ def agreeing(a: np.ndarray, b: np.ndarray) -> int:
     return size
 
 
-def blocks_after(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
-    """Start in ``a``, start in ``b`` and length of the runs that agree, from the first words on.
-
-    Between two runs lie at most ``CHANGED_WORDS`` words in each. Later runs have a shingle at least.
-    """
-    blocks = [(0, 0, agreeing(a, b))]
-    while True:
-        x, y, size = blocks[-1]
-        x, y = x + size, y + size
-        most = CHANGED_WORDS + SHINGLE_WORDS
-        left, right = a[x : x + most], b[y : y + most]
-        if min(len(left), len(right)) < SHINGLE_WORDS:
-            return blocks
-        same = shingle_hashes(left)[:, None] == shingle_hashes(right)
-        if not same.any():
-            return blocks
-        i, j = np.nonzero(same)
+class Alignment:
+    """Follows two texts side by side from any place on; what comes after a run is found once."""
+
+    def __init__(self, a: np.ndarray, b: np.ndarray) -> None:
+        self.a, self.b = a, b
+        self.shingles = shingle_hashes(a), shingle_hashes(b)
+        self.after: dict[tuple[int, int], tuple[int, int, int] | None] = {}
+
+    def blocks(self, i: int, j: int) -> list[tuple[int, int, int]]:
+        """Start in ``a``, start in ``b`` and length of the runs that agree, from ``i, j`` on.
+
+        Between two runs lie at most ``CHANGED_WORDS`` words in each. Later runs have a shingle at
+        least.
+        """
+        block: tuple[int, int, int] | None = (i, j, agreeing(self.a[i:], self.b[j:]))
+        blocks = []
+        while block:
+            blocks.append(block)
+            end = block[0] + block[2], block[1] + block[2]
+            if end not in self.after:
+                self.after[end] = self.next_block(*end)
+            block = self.after[end]
+        return blocks
+
+    def next_block(self, x: int, y: int) -> tuple[int, int, int] | None:
+        """The nearest run that agrees after the places ``x, y``."""
+        left, right = self.shingles
+        most = CHANGED_WORDS + 1
+        i, j = np.nonzero(left[x : x + most, None] == right[y : y + most])
+        if not len(i):
+            return None
         best = int((i + j).argmin())
         x, y = x + int(i[best]), y + int(j[best])
-        blocks.append((x, y, agreeing(a[x:], b[y:])))
+        return x, y, agreeing(self.a[x:], self.b[y:])
 
 
 def whole_passage(
-    a: np.ndarray, b: np.ndarray, i: int, j: int, threshold: float
+    forward: Alignment, backward: Alignment, i: int, j: int, threshold: float
 ) -> tuple[int, int, int, int]:
     """Start and end in ``a`` and in ``b`` of the longest similar passage around an equal run.
 
-    The Jaccard similarity m / (p + q - m) of p and q shingles with m in common reaches the threshold
+    ``backward`` aligns the reversed texts. The Jaccard similarity m / (p + q - m) of p and q shingles with m in common reaches the threshold
     t if (1 + t) m - t (p + q) isn't negative, which is a sum over the runs and what lies between.
     """
 
-    def reach(blocks: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
-        x, y, size = np.array(blocks).T
+    def reach(texts: Alignment, i: int, j: int) -> tuple[np.ndarray, np.ndarray]:
+        x, y, size = (np.array(texts.blocks(i, j)) - (i, j, 0)).T
         shared = np.cumsum(size) - (SHINGLE_WORDS - 1) * np.arange(len(size))
         ends = np.stack([x + size, y + size], axis=1)
         return ends, (1 + threshold) * shared - threshold * ends.sum(axis=1)
 
-    after, gain = reach(blocks_after(a[i:], b[j:]))
-    before, other_gain = reach(blocks_after(a[:i][::-1], b[:j][::-1]))
+    after, gain = reach(forward, i, j)
+    before, other_gain = reach(backward, len(forward.a) - i, len(forward.b) - j)
     # The first run ends in the middle of the passage, so its last shingles count once.
     own = (SHINGLE_WORDS - 1) * (threshold - 1)
     best = np.maximum.accumulate(gain[::-1])[::-1]
@@ -155,10 +170,11 @@ def passages_of_pair(
     a: np.ndarray, b: np.ndarray, seeds: np.ndarray, threshold: float
 ) -> list[tuple[int, int, int, int]]:
     """The passages around equal runs that start at each ``(i, j)`` of ``seeds``, each once."""
+    forward, backward = Alignment(a, b), Alignment(a[::-1], b[::-1])
     found, covered = [], 0
     for i, j in seeds[np.lexsort((seeds[:, 1], seeds[:, 0]))].tolist():
         if i + RUN_WORDS > covered and np.array_equal(a[i : i + RUN_WORDS], b[j : j + RUN_WORDS]):
-            found.append(whole_passage(a, b, i, j, threshold))
+            found.append(whole_passage(forward, backward, i, j, threshold))
             covered = max(covered, found[-1][1])
     return found
 
