@@ -3,9 +3,9 @@
 A text's key is a 64-bit hash. The index directory starts with one bucket; as long as a bucket
 holds more keys than its capacity, the directory doubles and the bucket splits by one more bit.
 The outcome doesn't depend on the order in which keys arrive, so it is computed at once from a
-histogram of key prefixes. Tasks own slices of the key space: each compares the texts that share
-a key byte by byte, chains those that differ, and writes one entry for each distinct text. Copies
-are counted before they are shuffled, so a text with very many copies is no hot spot.
+histogram of key prefixes. Equal texts are found by grouping on key and text, so texts that only
+share a key stay apart, and each distinct text has one entry. The directory then lays the entries out
+in files. Copies are counted before they are shuffled, so a text with very many copies is no hot spot.
 
 Only DataFrame operations are used.
 """
