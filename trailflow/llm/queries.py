@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables ``documents``, ``labels`` and ``benchmark``.
+"""The corpus operators applied to the tables ``documents``, ``labels``, ``benchmark``, ``embeddings``.
 
 Each function takes the session and the folder that holds the tables as Parquet. Tokenizer files
 come from the folder that the environment variable ``TOKENIZER_DIR`` names.
@@ -6,6 +6,7 @@ come from the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +16,18 @@ from trailflow.llm import (
     byte_pairs,
     containment,
     exact_duplicates,
+    fingerprints,
     language,
     line_templates,
     passages,
     secrets,
     similarity_join,
+    target_sampling,
     token_counts,
     toxicity,
+    vector_codes,
 )
+from trailflow.runtime import broadcast_if_small, cut_lineage
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,3 +132,33 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "evidence"
     )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the component of near duplicates it is in."""
+    found = fingerprints.near_duplicates(documents(spark, folder))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def vector_code_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector in hexadecimal, its error and that of all vectors with its label."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    codes, books = vector_codes.compress(vectors, keep=("label",))
+    codes = cut_lineage(codes, "vector-codes")
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    totals = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    return codes.join(broadcast_if_small(totals), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The importance of every document for a corpus like the benchmark, and which are drawn."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return target_sampling.resample(documents(spark, folder), items)
