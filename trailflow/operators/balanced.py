@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailflow.runtime import cut_lineage
+from trailflow.runtime import broadcast_if_small, cut_lineage
 
 #: A key is hot if it has more than one in so many of all rows, so at most so many keys are hot.
 HOT_SHARE = 10_000
@@ -28,6 +28,22 @@ def join_counted(rows: DataFrame, lookup: DataFrame, key: str, count: str) -> Da
     return frequent.unionByName(cold)
 
 
+def join_copied(rows: DataFrame, wide: DataFrame, key: str, per_copy: int = 500) -> DataFrame:
+    """Inner join of ``rows`` with ``wide``, whose rows are unique in ``key`` and large.
+
+    A wide row that many rows need is copied once for every ``per_copy`` of them, and they are dealt
+    to its copies, so no task gets all rows of a frequent key. ``rows`` is read twice.
+    """
+    needed = rows.groupBy(key).agg(F.floor(F.count(F.lit(1)) / per_copy).alias("_copies"))
+    needed = broadcast_if_small(cut_lineage(needed, "copies"))
+    each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies"))).alias("_copy")
+    copies = wide.join(needed, key).select(*wide.columns, each)
+    dealt = rows.join(needed, key).withColumn(
+        "_copy", F.pmod(F.xxhash64(*rows.columns), F.col("_copies") + 1)
+    )
+    return dealt.drop("_copies").join(copies, [key, "_copy"]).drop("_copy")
+
+
 def with_first_ranks(
     rows: DataFrame, order: Sequence[Column], most: int, output: str = "rank"
 ) -> DataFrame:

@@ -64,6 +64,21 @@ def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def written_for_now(df: DataFrame, name: str = "step") -> Iterator[DataFrame]:
+    """``cut_lineage`` for the duration of a block; the table written for it is deleted afterwards.
+
+    Nothing that still reads the table may leave the block.
+    """
+    import pyarrow.fs as pafs
+
+    path = fresh_path(df.sparkSession, f"lineage-{name}")
+    df.write.parquet(path)
+    yield df.sparkSession.read.schema(df.schema).parquet(path)
+    fs, folder = pafs.FileSystem.from_uri(path)
+    fs.delete_dir(folder)
+
+
 def value_bytes(value: Column, kind: DataType) -> Column:
     """About how many bytes a value takes, by its content where its length varies."""
     if isinstance(kind, (StringType, BinaryType)):
