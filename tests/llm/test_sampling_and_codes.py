@@ -28,9 +28,9 @@ def buckets_of(text: str | None) -> list[int]:
     return [zlib.crc32(run.encode()) % 10_000 for run in runs]
 
 
-@pytest.mark.parametrize("head_words", [2**16, 40, 0])
-def test_importance_and_draws_equal_a_plain_version(spark, monkeypatch, head_words):
-    monkeypatch.setattr(target_sampling, "HEAD_WORDS", head_words)
+@pytest.mark.parametrize("share", [2**18, 200, 0])
+def test_importance_and_draws_equal_a_plain_version(spark, monkeypatch, share):
+    monkeypatch.setattr(target_sampling, "HEAD_SHARE", share)
     monkeypatch.setattr(target_sampling, "PAIRED_WORDS", 16)
     monkeypatch.setattr(target_sampling, "BATCH_BYTES", 2000)
     texts = [*((i, t) for i, t in ODD_TEXTS if i != 7), (8, "Zażółć GĘŚLĄ jaźń " * 9), (9, "x" * 90 + " 日本語 " * 30)]

@@ -30,9 +30,9 @@ from trailflow.runtime import cut_lineage, ship_package
 BUCKETS = 10_000
 #: Longest runs of words that are features.
 LONGEST = 3
-#: Frequent words whose states are broadcast, the longest of them in bytes, and those among them
-#: whose pairs have a table.
-HEAD_WORDS = 2**16
+#: A word is frequent if it is more than one in so many of all words, so at most so many are. Then
+#: the longest of them in bytes, and how many of the foremost have a table of their pairs.
+HEAD_SHARE = 2**18
 HEAD_BYTES = 32
 PAIRED_WORDS = 2**10
 #: Distinct words that a task counts before it forgets the rarer half.
@@ -125,27 +125,33 @@ def gathered(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[bytes], np.
 
 
 def frequent_words(texts: DataFrame) -> list[bytes]:
-    """The most frequent words of ``text``, at most ``HEAD_WORDS``.
+    """The frequent words of ``text``, the most frequent first.
 
-    Every task counts all of its words and forgets rare ones when they get too many.
+    Every task counts all of its words. It forgets the rarer half when they get too many, and leaves
+    out those that are far from frequent in its own rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
+        total = 0
         for batch in batches:
             for _, _, words, _ in gathered(batch):
+                total += len(words)
                 counts.update(words)
                 if len(counts) > COUNTED_WORDS:
                     counts = Counter(dict(counts.most_common(COUNTED_WORDS // 2)))
-        short = [(w, n) for w, n in counts.most_common(2 * HEAD_WORDS) if len(w) <= HEAD_BYTES]
+        often = {w: n for w, n in counts.items() if len(w) <= HEAD_BYTES and n * HEAD_SHARE * 4 > total}
+        # The total goes along as the count of no word.
         yield pa.record_batch(
-            [pa.array([w for w, _ in short], pa.binary()), pa.array([n for _, n in short], pa.int64())],
+            [pa.array([*often, None], pa.binary()), pa.array([*often.values(), total], pa.int64())],
             ["word", "n"],
         )
 
     counts = texts.select("text").mapInArrow(count, "word binary, n bigint")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
-    return [bytes(row["word"]) for row in top.limit(HEAD_WORDS).collect()]
+    counts = cut_lineage(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
+    often = counts.where(F.col("word").isNotNull() & (F.col("n") * HEAD_SHARE > total)).collect()
+    return [bytes(row["word"]) for row in sorted(often, key=lambda row: (-row["n"], row["word"]))]
 
 
 def bucket_totals(texts: DataFrame, head) -> np.ndarray:
