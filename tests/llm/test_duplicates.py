@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import random
 import re
 from collections import defaultdict
 
@@ -182,3 +183,40 @@ def test_short_recurring_lines_are_dropped(spark):
     for row in rows:
         lines = dict(texts)[row.doc_id].split("\n")
         assert (row.n_dropped, row.text) == (3, "\n".join([lines[0], "", lines[4]]))
+
+
+def test_words_shared_with_another_than_the_first_document_are_found(spark):
+    texts = []
+    for k in range(20):
+        lead, common = prose(1000 + k, 21), prose(1100 + k, 40)
+        texts.append((10 * k, f"{prose(k, 30)} {common} {prose(50 + k, 30)}"))
+        texts += [(10 * k + n, f"{prose(90 * n + k, 35)} {lead} changed{n} {common} {prose(70 * n + k, 9)}") for n in (1, 2)]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    removed = {(r.doc_id, r.word_start, r.word_end) for r in rows if r.removed}
+    assert {(10 * k + 2, 35, 97) for k in range(20)} <= removed
+    assert {(10 * k + 1, 57, 97) for k in range(20)} <= removed
+    assert not any(r.removed for r in rows if r.doc_id % 10 == 0)
+
+
+def test_nearly_all_words_of_planted_passages_are_found(spark):
+    """Passages of 50 to 120 words in which one word in 45 differs between two to nine documents."""
+    rng, texts, wanted = random.Random(4), {}, {}
+    for k in range(60):
+        words = prose(2000 + k, rng.randint(50, 120)).split()
+        changed = [start + rng.randrange(45) for start in range(0, len(words) - 45, 45)]
+        for n in range(rng.randint(2, 9)):
+            copy = words.copy()
+            for at in changed:
+                copy[at] = f"new{n}"
+            before, after = (prose(rng.randrange(2**40), rng.randint(5, 60)).split() for _ in range(2))
+            texts[10 * k + n] = " ".join(before + copy + after)
+            if n:
+                wanted[10 * k + n] = set(range(len(before), len(before) + len(copy)))
+    rows = passages.repeated_passages(documents(spark, list(texts.items()))).collect()
+    removed = {doc: set() for doc in texts}
+    for row in rows:
+        if row.removed:
+            removed[row.doc_id] |= set(range(row.word_start, row.word_end))
+    found = sum(len(removed[doc] & words) for doc, words in wanted.items())
+    assert found >= 0.9 * sum(map(len, wanted.values()))
+    assert sum(map(len, removed.values())) - found <= 0.01 * found

@@ -1,11 +1,19 @@
 """Substring deduplication: passages that several documents share, wherever they stand.
 
-Shared passages start and end in the middle of other text, so they can't be taken from line breaks.
-Instead every run of some words has an anchor, the one of its shorter runs that hashes lowest, which
-is the same in every document. Around anchors that several documents have, all runs are compared, so
-no equal run is missed. Each is then extended in both documents, word by word and across changed
-words, to the longest passage whose Jaccard similarity is high enough. The first document that has a
-passage keeps it.
+Shared passages start and end in the middle of other text, so line breaks don't tell where. Every
+window of some words counts as a paragraph, and its MinHash is the lowest hash among its runs of
+words. Neighbouring paragraphs mostly share their MinHash, so it is written once for all of them.
+Documents whose paragraphs collide are joined: each with the first document of the collision. Both
+texts are then followed from there, across changed words, to the longest passage whose exact Jaccard
+similarity is high enough.
+
+The first document of a collision may share less with another than a third one does. So the
+paragraphs next to each passage found are banded as well, with several MinHash values, and documents
+that collide there are joined in turn, until no new pair comes up. Every document costs a few rows in
+each round, however many share its text.
+
+What documents keep for each other is clustered by components; the first document that has a passage
+keeps it.
 """
 
 from __future__ import annotations
@@ -16,78 +24,65 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailflow.llm.components import connected_components
-from trailflow.llm.words import SHINGLE_WORDS, by_slices, shingle_hashes, word_hashes
-from trailflow.runtime import broadcast_if_small, cut_lineage, ship_package
+from trailflow.llm.words import SHINGLE_WORDS, by_slices, minhashes, shingle_hashes, word_hashes
+from trailflow.operators.balanced import join_copied
+from trailflow.runtime import broadcast_if_small, cut_lineage, ship_package, written_for_now
 
 SIMILAR = 0.8
-#: Words of an anchor, and of the equal run that each shared passage holds.
-ANCHOR_WORDS = 11
-RUN_WORDS = 2 * ANCHOR_WORDS
+#: Words of a paragraph, and the least that a shared passage has.
+PARAGRAPH_WORDS = 22
+#: Words of the runs whose hashes a paragraph's MinHash is taken from.
+RUN_WORDS = 11
 #: Words in either document among which the text may agree again after a change.
 CHANGED_WORDS = 48
-#: Largest size of the first documents' texts that every task may hold.
-HELD_BYTES = 2**25
+#: Words beside a passage in which it may go on in other documents, and their MinHash values, of which
+#: one has to be equal. If two thirds of the runs are shared, all four differ in one of 80 cases.
+BESIDE_WORDS = 24
+BANDS = 4
 
 
-def anchor_places(anchors: np.ndarray) -> np.ndarray:
-    """Where the lowest hash of each run stands, the first if equal."""
-    size = RUN_WORDS - ANCHOR_WORDS + 1
-    if len(anchors) < size:
+def paragraph_places(runs: np.ndarray) -> np.ndarray:
+    """Where the lowest hash of each paragraph stands, the first if equal."""
+    size = PARAGRAPH_WORDS - RUN_WORDS + 1
+    if len(runs) < size:
         return np.zeros(0, int)
-    windows = np.lib.stride_tricks.sliding_window_view(anchors, size)
+    windows = np.lib.stride_tricks.sliding_window_view(runs, size)
     places = windows.argmin(axis=1) + np.arange(len(windows))
     return places[np.diff(places, prepend=-1) > 0]
 
 
-def flat_batch(ids: pa.Array, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """``id, at, key`` from each row's places and keys."""
-    rows = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
-    ats = np.concatenate([np.zeros(0, int), *(at for at, _ in found)])
-    keys = np.concatenate([np.zeros(0, np.uint64), *(key for _, key in found)])
-    return pa.record_batch(
-        [ids.take(pa.array(rows, pa.int64())), pa.array(ats, pa.int32()), keys.view(np.int64)],
-        ["id", "at", "key"],
-    )
+def paragraph_keys(texts: DataFrame) -> DataFrame:
+    """``id, at, key``: the MinHash of every paragraph and where it stands."""
 
+    def keys_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ats, keys = [np.zeros(0, int)], [np.zeros(0, np.uint64)]
+        for text in map(pa.StringScalar.as_py, batch.column(1)):
+            runs = shingle_hashes(word_hashes(text), RUN_WORDS)
+            ats.append(paragraph_places(runs))
+            keys.append(runs[ats[-1]])
+        rows = np.repeat(np.arange(batch.num_rows), list(map(len, ats[1:])))
+        at, key = pa.array(np.concatenate(ats), pa.int32()), np.concatenate(keys).view(np.int64)
+        return pa.record_batch([batch.column(0).take(pa.array(rows)), at, key], ["id", "at", "key"])
 
-def shared_keys(places: DataFrame) -> DataFrame:
-    """The keys of ``id, at, key`` that several documents have, and the ``first`` place of each."""
-    return (
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(by_slices(keys_of, 64), f"id {kind}, at int, key bigint")
+
+
+def colliding_pairs(places: DataFrame) -> DataFrame:
+    """``id, other, seeds`` of rows ``id, at, key``: each with the first that has the key, and where."""
+    firsts = (
         places.groupBy("key")
         .agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
         .where("first.id != last")
         .drop("last")
     )
-
-
-def equal_runs(texts: DataFrame) -> DataFrame:
-    """``id, at, key`` of the runs of ``RUN_WORDS`` words around anchors of several documents."""
-    columns = f"id {texts.schema['id'].dataType.simpleString()}, at int, key bigint"
-
-    def anchors_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
-        for text in map(pa.StringScalar.as_py, batch.column(1)):
-            words = word_hashes(text)
-            anchors = shingle_hashes(words, ANCHOR_WORDS)
-            at = anchor_places(anchors)
-            found.append((at, anchors[at]))
-        return flat_batch(batch.column(0), found)
-
-    def runs_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
-        for text, places in zip(batch.column(1), batch.column(2), strict=True):
-            runs = shingle_hashes(word_hashes(text.as_py()), RUN_WORDS)
-            near = places.values.to_numpy()[:, None] - np.arange(RUN_WORDS - ANCHOR_WORDS + 1)
-            at = np.unique(near[(near >= 0) & (near < len(runs))])
-            found.append((at, runs[at]))
-        return flat_batch(batch.column(0), found)
-
-    anchors = cut_lineage(texts.mapInArrow(by_slices(anchors_of, 64), columns), "anchors")
-    shared = cut_lineage(shared_keys(anchors).select("key"), "shared-anchors")
-    places = anchors.join(broadcast_if_small(shared), "key").groupBy("id")
-    places = cut_lineage(places.agg(F.collect_set("at").alias("places")), "anchor-places")
-    located = texts.join(broadcast_if_small(places), "id").select("id", "text", "places")
-    return cut_lineage(located.mapInArrow(by_slices(runs_of, 64), columns), "runs")
+    firsts = broadcast_if_small(cut_lineage(firsts, "first-places"))
+    return (
+        places.join(firsts, "key")
+        .where(F.col("id") != F.col("first.id"))
+        .groupBy("id", F.col("first.id").alias("other"))
+        .agg(F.collect_set(F.struct("at", F.col("first.at").alias("to"))).alias("seeds"))
+    )
 
 
 def agreeing(a: np.ndarray, b: np.ndarray) -> int:
@@ -169,54 +164,87 @@ def whole_passage(
 def passages_of_pair(
     a: np.ndarray, b: np.ndarray, seeds: np.ndarray, threshold: float
 ) -> list[tuple[int, int, int, int]]:
-    """The passages around equal runs that start at each ``(i, j)`` of ``seeds``, each once."""
+    """The passages around equal words that start at each ``(i, j)`` of ``seeds``, each once."""
     forward, backward = Alignment(a, b), Alignment(a[::-1], b[::-1])
     found, covered = [], 0
     for i, j in seeds[np.lexsort((seeds[:, 1], seeds[:, 0]))].tolist():
-        if i + RUN_WORDS > covered and np.array_equal(a[i : i + RUN_WORDS], b[j : j + RUN_WORDS]):
+        equal = np.array_equal(a[i : i + SHINGLE_WORDS], b[j : j + SHINGLE_WORDS])
+        if i + SHINGLE_WORDS > covered and equal:
             found.append(whole_passage(forward, backward, i, j, threshold))
             covered = max(covered, found[-1][1])
     return found
 
 
-def pairs_to_compare(runs: DataFrame) -> DataFrame:
-    """``id, other, seeds``: each document with the first that has one of its runs, and where."""
-    firsts = broadcast_if_small(cut_lineage(shared_keys(runs), "first-runs"))
-    return (
-        runs.join(firsts, "key")
-        .where(F.col("id") != F.col("first.id"))
-        .groupBy("id", F.col("first.id").alias("other"))
-        .agg(F.collect_set(F.struct("at", F.col("first.at").alias("to"))).alias("seeds"))
-    )
+def beside(words: np.ndarray, start: int, end: int) -> np.ndarray:
+    """MinHash values of the words before a passage and of those after it; 0 where there are few."""
+    values = np.zeros((2, BANDS), np.int64)
+    for side, part in enumerate((words[max(start - BESIDE_WORDS, 0) : start], words[end : end + BESIDE_WORDS])):
+        if len(part) >= SHINGLE_WORDS:
+            values[side] = minhashes(shingle_hashes(part), BANDS)
+    return values.ravel()
 
 
-def copied_passages(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """``id, start, end, other, from, to``: passages of a document and where ``other`` has them."""
+def compared(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """``id, start, end, other, from, to, beside``: what each of ``pairs`` shares, and what is next to it."""
     kind = texts.schema["id"].dataType.simpleString()
-    others = texts.join(broadcast_if_small(pairs.select("other").distinct()), F.expr("id = other"))
-    others = others.groupBy("other").agg(F.min("text").alias("held"))
-    others = broadcast_if_small(cut_lineage(others, "first-texts"), max_bytes=HELD_BYTES)
-    both = texts.join(broadcast_if_small(pairs, max_bytes=HELD_BYTES), "id").join(others, "other")
+    unique = texts.join(broadcast_if_small(pairs.select(F.col("other").alias("id")).distinct()), "id")
+    unique = unique.groupBy(F.col("id").alias("other")).agg(F.min("text").alias("held"))
+    both = join_copied(texts.join(broadcast_if_small(pairs), "id"), unique, "other")
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = []
+        rows, sides = [], []
         for at in range(batch.num_rows):
             seeds = batch.column(4)[at].values
             places = np.stack([seeds.field(k).to_numpy() for k in (0, 1)], axis=1)
             a, b = (word_hashes(batch.column(k)[at].as_py()) for k in (2, 3))
-            rows += [(at, *found) for found in passages_of_pair(a, b, places, threshold)]
+            for found in passages_of_pair(a, b, places, threshold):
+                rows.append((at, *found))
+                sides.append(beside(a, *found[:2]))
         table = np.array(rows, np.int64).reshape(-1, 5)
         ids, others = (batch.column(k).take(pa.array(table[:, 0])) for k in (0, 1))
         start, end, begin, to = (pa.array(table[:, k].astype(np.int32)) for k in range(1, 5))
+        ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * 2 * BANDS)
+        values = pa.ListArray.from_arrays(ends, pa.array(np.array(sides, np.int64).ravel()))
         return pa.record_batch(
-            [ids, start, end, others, begin, to], ["id", "start", "end", "other", "from", "to"]
+            [ids, start, end, others, begin, to, values],
+            ["id", "start", "end", "other", "from", "to", "beside"],
         )
 
-    return both.select("id", "other", "text", "held", "seeds").mapInArrow(
-        by_slices(compare, 64), f"id {kind}, start int, end int, other {kind}, from int, to int"
+    columns = f"id {kind}, start int, end int, other {kind}, from int, to int, beside array<bigint>"
+    rows = both.select("id", "other", "text", "held", "seeds")
+    return rows.mapInArrow(by_slices(compare, 64), columns)
+
+
+def places_beside(found: DataFrame) -> DataFrame:
+    """``id, at, key``: equal keys where passages end at one place of a third document and go on alike.
+
+    ``at`` is where the shared words next to that end start.
+    """
+    band = found.select("id", "start", "end", "other", "from", "to", F.posexplode("beside").alias("band", "value"))
+    before = F.col("band") < BANDS
+    return band.where("value != 0").select(
+        "id",
+        F.when(before, F.col("start")).otherwise(F.col("end") - SHINGLE_WORDS).alias("at"),
+        F.xxhash64("other", F.when(before, F.col("from")).otherwise(F.col("to")), "band", "value").alias("key"),
     )
 
 
+def copied_passages(texts: DataFrame, threshold: float) -> DataFrame:
+    """``id, start, end, other, from, to``: passages of a document and where ``other`` has them."""
+    with written_for_now(paragraph_keys(texts), "paragraphs") as places:
+        pairs = cut_lineage(colliding_pairs(places), "pairs")
+    done, found = pairs.select("id", "other"), None
+    while not pairs.isEmpty():
+        rows = cut_lineage(compared(texts, pairs, threshold), "compared")
+        found = rows if found is None else found.union(rows)
+        more = colliding_pairs(places_beside(rows))
+        pairs = cut_lineage(more.join(broadcast_if_small(done), ["id", "other"], "left_anti"), "pairs")
+        done = done.union(pairs.select("id", "other"))
+    if found is None:
+        found = compared(texts, pairs, threshold)
+    return found.drop("beside").where(F.col("end") - F.col("start") >= PARAGRAPH_WORDS).distinct()
+
+
 def repeated_passages(
     docs: DataFrame,
     threshold: float = SIMILAR,
@@ -227,9 +255,9 @@ def repeated_passages(
 
     Columns: the id, ``word_start`` and ``word_end`` (numbers of words from 0, the end exclusive),
     ``passage_id`` (equal for copies of one passage), ``keep_id`` (the smallest id of a document
-    that has the passage) and ``removed``, which is true in all other documents. Passages hold at
-    least ``RUN_WORDS`` equal words in a row, and those of a document can overlap: a word goes if
-    any of them is removed. Repeats within one document stay. Shorter texts, null and empty ones,
+    that has the passage) and ``removed``, which is true in all other documents. Passages have at
+    least ``PARAGRAPH_WORDS`` words, and those of a document can overlap: a word goes if any of them
+    is removed. Repeats within one document stay. Shorter texts, null and empty ones,
     and rows with a null id have no rows. Rows that repeat an id count as one document, which
     should have one text.
     """
@@ -237,8 +265,7 @@ def repeated_passages(
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).where(
         "id is not null and text is not null"
     )
-    pairs = cut_lineage(pairs_to_compare(equal_runs(texts)), "pairs")
-    copies = cut_lineage(copied_passages(texts, pairs, threshold).distinct(), "copies")
+    copies = cut_lineage(copied_passages(texts, threshold), "copies")
     # What a document keeps for others is one passage as far as it overlaps.
     places = copies.select("other", "from", "to").distinct()
     before = Window.partitionBy("other").orderBy("from", "to")
