@@ -23,7 +23,8 @@ LEADING = 2
 #: In lines of at most so many tokens only the digits are variable, not the tokens that hold them.
 #: Else unrelated lines, such as sentences in a script without spaces, would have the same template.
 SHORT = 2
-#: Share of a template's places that a line must agree with.
+#: Share of a template's places that must hold the same word in a line. Variable places don't count:
+#: a template that has many would else take in every line of its length.
 AGREEMENT = 0.7
 #: A template recurs if it occurs in so many different texts.
 RECURRING = 10
@@ -54,7 +55,7 @@ def templates(lines: DataFrame) -> DataFrame:
                 tokens = np.array(list(row.tokens), object)
                 if row.leaf != leaf or places.shape[1] != len(tokens):
                     leaf, first, places = row.leaf, [], np.zeros((0, len(tokens)), object)
-                agree = ((places == tokens) | (places == VARIABLE)).mean(axis=1)
+                agree = ((places == tokens) & (places != VARIABLE)).mean(axis=1)
                 best = int(agree.argmax()) if len(first) else -1
                 if best >= 0 and agree[best] >= AGREEMENT:
                     places[best][places[best] != tokens] = VARIABLE
