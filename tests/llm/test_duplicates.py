@@ -220,3 +220,13 @@ def test_nearly_all_words_of_planted_passages_are_found(spark):
     found = sum(len(removed[doc] & words) for doc, words in wanted.items())
     assert found >= 0.9 * sum(map(len, wanted.values()))
     assert sum(map(len, removed.values())) - found <= 0.01 * found
+
+
+def test_unrelated_lines_of_equal_length_stay(spark):
+    variants = ["In the morning we walk along the quiet river", "In the evening we ride along the noisy river"]
+    variants.append("In the evening you ride past the noisy market")
+    texts = [(k, f"{variants[k % 3]}\n{prose(k, 12)}") for k in range(9)]
+    others = [(100 + k, f"In the {prose(300 + k, 7)}\n{prose(400 + k, 12)}") for k in range(20)]
+    rows = line_templates.drop_recurring_lines(documents(spark, [*texts, *others]), recurring=3).collect()
+    found = {r.doc_id: r.n_dropped for r in rows}
+    assert all(found[k] == 1 for k in range(9)) and not any(found[k] for k, _ in others)

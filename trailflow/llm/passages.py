@@ -39,6 +39,8 @@ CHANGED_WORDS = 48
 #: one has to be equal. If two thirds of the runs are shared, all four differ in one of 80 cases.
 BESIDE_WORDS = 24
 BANDS = 4
+#: Largest size of the pairs to compare that every task may hold.
+BROADCAST_PAIRS = 2**25
 
 
 def paragraph_places(runs: np.ndarray) -> np.ndarray:
@@ -189,14 +191,20 @@ def compared(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
     unique = texts.join(broadcast_if_small(pairs.select(F.col("other").alias("id")).distinct()), "id")
     unique = unique.groupBy(F.col("id").alias("other")).agg(F.min("text").alias("held"))
-    both = join_copied(texts.join(broadcast_if_small(pairs), "id"), unique, "other")
+    own = texts.join(broadcast_if_small(pairs.select("id").distinct()), "id")
+    own = own.join(broadcast_if_small(pairs, max_bytes=BROADCAST_PAIRS), "id")
+    both = join_copied(own, unique, "other")
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, sides = [], []
+        other, b = None, np.zeros(0, np.uint64)
         for at in range(batch.num_rows):
             seeds = batch.column(4)[at].values
             places = np.stack([seeds.field(k).to_numpy() for k in (0, 1)], axis=1)
-            a, b = (word_hashes(batch.column(k)[at].as_py()) for k in (2, 3))
+            a = word_hashes(batch.column(2)[at].as_py())
+            # Pairs with one document mostly come one after another.
+            if at == 0 or batch.column(1)[at].as_py() != other:
+                other, b = batch.column(1)[at].as_py(), word_hashes(batch.column(3)[at].as_py())
             for found in passages_of_pair(a, b, places, threshold):
                 rows.append((at, *found))
                 sides.append(beside(a, *found[:2]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,10 +60,15 @@ def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return mixed(total)
 
 
+@cache
+def hash_factors(count: int) -> np.ndarray:
+    rng = np.random.default_rng(7)
+    return rng.integers(0, 2**63, count, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def minhashes(shingles: np.ndarray, count: int) -> np.ndarray:
     """``count`` 32-bit MinHash values of a shingle set, each under its own hash function."""
-    rng = np.random.default_rng(7)
-    factors = rng.integers(0, 2**63, count, np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = hash_factors(count)
     least = np.full(count, 2**32 - 1, np.uint64)
     for start in range(0, len(shingles), 4096):
         part = shingles[start : start + 4096, None] * factors
