@@ -78,9 +78,11 @@ def colliding_pairs(places: DataFrame) -> DataFrame:
         .where("first.id != last")
         .drop("last")
     )
-    firsts = broadcast_if_small(cut_lineage(firsts, "first-places"))
+    firsts = cut_lineage(firsts, "first-places")
+    # Few places collide. What every task may hold are the keys alone, to find those places.
+    colliding = places.join(broadcast_if_small(firsts.select("key")), "key", "left_semi")
     return (
-        places.join(firsts, "key")
+        colliding.join(firsts, "key")
         .where(F.col("id") != F.col("first.id"))
         .groupBy("id", F.col("first.id").alias("other"))
         .agg(F.collect_set(F.struct("at", F.col("first.at").alias("to"))).alias("seeds"))
@@ -242,8 +244,13 @@ def copied_passages(texts: DataFrame, threshold: float) -> DataFrame:
     with written_for_now(paragraph_keys(texts), "paragraphs") as places:
         pairs = cut_lineage(colliding_pairs(places), "pairs")
     done, found = pairs.select("id", "other"), None
+    later = texts
     while not pairs.isEmpty():
-        rows = cut_lineage(compared(texts, pairs, threshold), "compared")
+        rows = cut_lineage(compared(later, pairs, threshold), "compared")
+        if found is None:
+            # Later pairs are among the documents that share something with a first one.
+            sharing = broadcast_if_small(rows.select("id").distinct())
+            later = cut_lineage(texts.join(sharing, "id", "left_semi"), "sharing-texts")
         found = rows if found is None else found.union(rows)
         more = colliding_pairs(places_beside(rows))
         pairs = cut_lineage(more.join(broadcast_if_small(done), ["id", "other"], "left_anti"), "pairs")
