@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trailflow.functions.times import micros_between, plausible_time, time_slot
 from trailflow.operators import navigation as nav
+from trailflow.operators import sequences
 from trailflow.operators.ordering import next_in_sequence, numeric_block
 from trailflow.operators.quantiles import exact_quantiles
 from trailflow.plans.navigation import CREDIT_TARGET, hits
@@ -52,6 +53,19 @@ def screen_dwell_times(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def frequent_screen_sequences(spark: SparkSession, root: str, one_in: int = 20) -> DataFrame:
+    """Screens that one in ``one_in`` sessions show in this order, others between them allowed.
+
+    These are the ways through the app that people really take.
+    """
+    return sequences.frequent_sequences(sequences.session_sequences(hits(spark, root)), one_in)
+
+
+def shared_session_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of customers whose hits share session tokens, which were leaked or used again."""
+    return sequences.shared_session_groups(hits(spark, root))
+
+
 def customer_visits(
     spark: SparkSession,
     root: str,
@@ -243,3 +257,15 @@ SELECT screen_name, first_value(screen_name) OVER (
        n_hits
 FROM c
 """
+
+#: Groups by repeated joins from each customer to the smallest one reachable.
+SHARED_SESSION_GROUPS_SQL = """
+WITH RECURSIVE owners AS (SELECT DISTINCT customer_id, session FROM nav_hits WHERE session IS NOT NULL),
+shared AS (SELECT * FROM owners WHERE session IN
+             (SELECT session FROM owners GROUP BY session HAVING count(*) > 1)),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM shared a JOIN shared b USING (session)),
+reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
+grouped AS (SELECT a, min(b) AS group_id, count(*) AS group_size FROM reach GROUP BY a)
+SELECT customer_id, group_id, group_size, count(*) AS n_shared_sessions
+FROM shared JOIN grouped ON customer_id = a GROUP BY ALL
+"""
