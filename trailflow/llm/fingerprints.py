@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailflow.llm.components import connected_components, local_components
+from trailflow.operators.components import connected_components, local_components
 from trailflow.llm.similarity_join import by_groups
 from trailflow.llm.words import by_slices
 from trailflow.operators.balanced import join_counted
