@@ -173,3 +173,40 @@ def test_downloaded_members_match_a_python_reading(spark, sf01):
                 expected.append((req["request_id"], index, info.filename, info.file_size, hashlib.sha256(data).hexdigest()))
     got = [tuple(r) for r in files.downloaded_archive_members(spark, sf01).collect()]
     assert expected and sorted(got) == sorted(expected)
+
+
+def test_remote_exports_are_read_from_stored_archives(spark, tmp_path):
+    # Made-up downloads for the test: one archive with several members, one with a damaged member,
+    # one cut off, and bytes that aren't UTF-8.
+    head = b"customer_id,session,hitnumber,screen_name\n"
+
+    def archive(**named: bytes) -> bytes:
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w") as zf:
+            for name, data in named.items():
+                zf.writestr(name.replace("_", "."), data)
+        return out.getvalue()
+
+    good = archive(a_csv=head + b"1,s,1,Home\n\n2,s,x,Home\n3,\xff,1,Home\n", b_txt=b"4,s,1,Home", c_csv=head + "5,s,2,�\r\n".encode())
+    damaged = archive(a_csv=head + b"6,s,1,Home\n", b_txt=b"plain text").replace(b"plain text", b"plain tex!")
+    bodies = {"https://h/1": good, "https://h/2": damaged, "https://h/3": good[:60], "https://h/4": b""}
+    requests = [(k, url, "same.bin" if k == 5 else None, "b") for k, url in enumerate([*bodies, "https://h/1", "https://h/1", "https://gone/"])]
+    requests[4] = (4, "https://h/1", "dir/x", "c")
+    fields = "request_id bigint, url string, object_key string, bucket string, requested_at timestamp_ntz"
+    rows = [(*r, None) for r in requests]
+    spark.createDataFrame(rows, fields).write.parquet(str(tmp_path / "fetch_requests.parquet"))
+
+    def fetch(url):
+        return (200, bodies[url], None) if url in bodies else (None, None, "unreachable")
+
+    store, bad = str(tmp_path / "store"), str(tmp_path / "bad")
+    found = files.remote_exports(spark, str(tmp_path), store, bad, fetch).collect()
+    lines = [(0, 1, 1, "s", 1, "Home"), (2, 1, 5, "s", 2, "�")]
+    keys = [("b", "1"), ("b", "same.bin"), ("c", "dir/x")]
+    assert sorted(map(tuple, found)) == sorted((*key, *line) for key in keys for line in lines)
+    rejected = spark.read.parquet(bad).select("bucket", "key", "member_index", "line_no").collect()
+    assert sorted(map(tuple, rejected)) == sorted((*key, 0, at) for key in keys for at in (3, 4))
+    assert (tmp_path / "store" / "b" / "2").read_bytes() == damaged
+    assert (tmp_path / "store" / "b" / "4").read_bytes() == b""
+    report = spark.read.parquet(f"{store}_report").where("not stored").collect()
+    assert [(r.request_id, r.error) for r in report] == [(6, "unreachable")]

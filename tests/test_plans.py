@@ -33,3 +33,21 @@ def test_scan_prunes_columns(spark, sf001):
     plan = _plan(nav.session_paths(read_raw(spark, sf001, "nav_hits"), "x"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "hit_ts" not in scan and "attrs" not in scan and "device" not in scan
+
+
+def test_session_transitions_read_hits_as_often_as_customer_transitions(spark, sf001):
+    hits = read_raw(spark, sf001, "nav_hits")
+    customers, sessions = (_plan(f(hits)) for f in (nav.customer_transitions, nav.session_transitions))
+    assert sessions.count("FileScan parquet") == customers.count("FileScan parquet")
+    assert sessions.count("Exchange hashpartitioning") == customers.count("Exchange hashpartitioning")
+
+
+def test_lost_sessions_of_one_customer_are_split_evenly(spark, monkeypatch):
+    monkeypatch.setattr(nav, "BLOCK_SIZE", 500)
+    monkeypatch.setattr(nav, "SPLITS", 8)
+    rows = spark.range(4000).selectExpr("1L as customer_id", "if(id % 9 = 0, null, id % 5) as hitnumber", "id * 1000000 as hit_id")
+    rows = rows.union(spark.range(30).selectExpr("2L", "id", "id"))
+    parts = nav.lost_hit_blocks(rows, ["customer_id"], ["hitnumber", "hit_id"])
+    sizes = {(r.customer_id, r._part): r["count"] for r in parts.groupBy("customer_id", "_part").count().collect()}
+    assert sizes.pop((2, 0)) == 30
+    assert sum(sizes.values()) == 4000 and len(sizes) == 8 and max(sizes.values()) < 700

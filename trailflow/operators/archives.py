@@ -9,7 +9,11 @@ from __future__ import annotations
 
 import hashlib
 import io
+import itertools
+import posixpath
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -17,7 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailflow.functions.paths import escapes_root, prefixed_key
-from trailflow.runtime import ship_package
+from trailflow.runtime import broadcast_if_small, cut_lineage, ship_package
+from trailflow.sources.objects import filesystem
+
+#: Lines that a task holds while it reads a member of a stored archive.
+LINES_AT_A_TIME = 10_000
 
 ENTRY_FIELDS = (
     "readable boolean, member_index int, member_name string, is_dir boolean, "
@@ -113,32 +121,103 @@ def expand_to_prefix(entries: DataFrame, prefix: str, order: Sequence[str]) -> D
 def csv_lines(
     member_rows: DataFrame, keys: Sequence[str], fields: Sequence[str], content: str = "member"
 ) -> tuple[DataFrame, DataFrame]:
-    """Split CSV member bytes into lines and parse them.
+    """Split CSV member bytes into lines and parse them, as ``parsed_lines`` does.
+
+    The first line is the header; ``line_no`` 1 is the line after it.
+    """
+    # In this charset every byte is a character, so lines keep their bytes, valid or not.
+    text = F.decode(F.col(content), "ISO-8859-1")
+    lines = member_rows.select(*keys, F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    raw = F.encode(F.col("line"), "ISO-8859-1").alias("line")
+    return parsed_lines(lines.where("line_no >= 1").select(*keys, "line_no", raw), keys, fields)
+
+
+def parsed_lines(
+    lines: DataFrame, keys: Sequence[str], fields: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Parse rows ``keys..., line_no, line`` with the bytes of a line; empty lines are skipped.
 
-    The first line is the header; ``line_no`` 1 is the line after it. Empty lines are skipped.
     A line parses when it is valid UTF-8 with exactly ``len(fields)`` comma-separated fields. Returns
-    (``keys..., line_no, fields...`` as strings, ``keys..., line_no, line`` for lines that do
-    not split into the right number of fields).
+    (``keys..., line_no, fields...`` as strings, ``line``) and (``keys..., line_no, line``) for lines
+    that don't parse, with invalid bytes replaced.
     """
-    lines = member_rows.select(
+    text = F.col("line").cast("string")
+    shaped = lines.select(
         *keys,
-        F.posexplode(F.split(F.make_valid_utf8(F.col(content).cast("string")), "\n")).alias("line_no", "line"),
-    ).where(F.col("line_no") >= 1)
-    lines = lines.withColumn("line", F.regexp_replace("line", "\r$", "")).where(F.col("line") != "")
-    parts = F.split(F.col("line"), ",", -1)
-    shaped = lines.withColumn("_parts", parts)
-    # Invalid bytes have become replacement characters.
-    parses = (F.size("_parts") == len(fields)) & ~F.contains("line", F.lit("\ufffd"))
+        F.col("line_no").cast("int").alias("line_no"),
+        F.regexp_replace(F.make_valid_utf8(text), "\r$", "").alias("line"),
+        F.is_valid_utf8(text).alias("_valid"),
+    ).where(F.col("line") != "")
+    shaped = shaped.withColumn("_parts", F.split(F.col("line"), ",", -1))
+    parses = (F.size("_parts") == len(fields)) & F.col("_valid")
     good = shaped.where(parses).select(
         *keys,
-        F.col("line_no").cast("int").alias("line_no"),
+        "line_no",
         *[F.col("_parts").getItem(i).alias(name) for i, name in enumerate(fields)],
         "line",
     )
-    bad = shaped.where(~parses).select(
-        *keys, F.col("line_no").cast("int").alias("line_no"), "line"
-    )
-    return good, bad
+    return good, shaped.where(~parses).select(*keys, "line_no", "line")
+
+
+def stored_entries(objects: DataFrame, root: str, path: str = "object") -> DataFrame:
+    """``path, member_index, member_name`` of the files in every stored object that is a zip.
+
+    Only the directories at the end of the archives are read, not their contents.
+    """
+    ship_package(objects.sparkSession)
+
+    def entries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = filesystem(root)
+        for frame in frames:
+            rows = []
+            for name in frame[path]:
+                try:
+                    with fs.open_input_file(posixpath.join(base, name)) as file, zipfile.ZipFile(file) as zf:
+                        found = [(name, i, e.filename) for i, e in enumerate(zf.infolist()) if not e.is_dir()]
+                # Not an archive; too short a file is a wrong position, which is a ValueError.
+                except (zipfile.BadZipFile, NotImplementedError, ValueError, struct.error):
+                    continue
+                rows += found
+            yield pd.DataFrame(rows, columns=[path, "member_index", "member_name"])
+
+    return objects.select(path).mapInPandas(entries, f"`{path}` string, member_index int, member_name string")
+
+
+def stored_lines(entries: DataFrame, root: str, suffix: str, path: str = "object") -> DataFrame:
+    """``path, member_index, line_no, line``: the bytes of all lines after the header of the members
+    whose name ends in ``suffix``.
+
+    Every member is a row of ``entries`` that any task can read: it seeks to the member inside the
+    stored archive and passes on its lines in small batches. So the members of one large archive are
+    read side by side, and no task holds a whole one. All members are read to their end. If one is
+    damaged, its archive counts as unreadable and none of its lines are returned.
+    """
+    ship_package(entries.sparkSession)
+    columns = [path, "member_index", "line_no", "line"]
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = filesystem(root)
+        for frame in frames:
+            for name, index, member in frame[[path, "member_index", "member_name"]].itertuples(index=False):
+                try:
+                    with fs.open_input_file(posixpath.join(base, name)) as file, zipfile.ZipFile(file) as zf:
+                        with zf.open(zf.infolist()[index]) as data:
+                            if member.endswith(suffix):
+                                lines = enumerate(iter(data.readline, b""))
+                                while part := list(itertools.islice(lines, LINES_AT_A_TIME)):
+                                    rows = [(name, index, at, line.removesuffix(b"\n")) for at, line in part if at]
+                                    yield pd.DataFrame(rows, columns=columns)
+                            else:
+                                while data.read(2**20):
+                                    pass
+                except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError):
+                    yield pd.DataFrame([(name, index, -1, None)], columns=columns)
+
+    kinds = f"`{path}` string, member_index int, line_no int, line binary"
+    spread = entries.repartition(F.col(path), F.col("member_index"))
+    lines = cut_lineage(spread.mapInPandas(read, kinds), "archive-lines")
+    damaged = broadcast_if_small(lines.where("line_no < 0").select(path).distinct())
+    return lines.join(damaged, path, "left_anti")
 
 
 def integer_text(col: str):

@@ -9,13 +9,18 @@ Column names are parameters with the raw table's names as defaults.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailflow.operators.ordering import next_in_sequence, numeric_block
+from trailflow.runtime import broadcast_if_small, cut_lineage
 
 #: Rows per block when splitting one customer's or session's hits across tasks.
 BLOCK_SIZE = 1 << 16
+#: Parts into which a customer's hits without a session are split when they exceed a block.
+SPLITS = 256
 
 
 def dedupe_hits(hits: DataFrame, hit_id: str = "hit_id") -> DataFrame:
@@ -90,6 +95,32 @@ def customer_transitions(
     )
 
 
+def lost_hit_blocks(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame | None:
+    """``rows`` of ``keys, order...`` with their ``_part`` in the groups that are too large for a task.
+
+    Split points are quantiles of the group's own order, so its parts are about equal. All other rows
+    have part 0. Returns None if no group is that large, as is usual.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > BLOCK_SIZE)
+    large = cut_lineage(sizes.drop("_n"), "large-groups")
+    if large.isEmpty():
+        return None
+    # One number that sorts as the pair does: ids have up to 19 digits.
+    number, hit_id = (F.col(name).cast("decimal(19,0)") for name in order)
+    place = number * F.lit(Decimal(10**19)) + hit_id
+    # NULL numbers come before all others. The value stays a valid decimal when rounded.
+    place = F.coalesce(place.cast("decimal(38,0)"), F.lit(Decimal(-95 * 10**36)))
+    inside = [rows[key].eqNullSafe(large[key]) for key in keys]
+    shares = [k / SPLITS for k in range(1, SPLITS)]
+    held = rows.join(broadcast_if_small(large), inside, "left_semi")
+    splits = held.groupBy(*keys).agg(F.percentile_approx(place, shares, F.lit(SPLITS * 10)).alias("_splits"))
+    splits = broadcast_if_small(cut_lineage(splits, "split-points"))
+    same = [rows[key].eqNullSafe(splits[key]) for key in keys]
+    part = F.coalesce(F.size(F.filter("_splits", lambda split: split <= place)), F.lit(0))
+    found = rows.join(splits.select(*keys, "_splits"), same, "left").withColumn("_part", part)
+    return found.select(*[rows[name] for name in rows.columns], "_part")
+
+
 def session_transitions(
     hits: DataFrame,
     customer: str = "customer_id",
@@ -102,25 +133,26 @@ def session_transitions(
 
     A NULL session is one group per customer. Hits are ordered by ``number`` (NULL first) then
     ``hit_id``; ``step`` is the source hit's own number, so gaps and repeats show through.
+
+    Only hits that lost their session can make up a large group whose numbers repeat. Customers with
+    very many of them are looked for first, in a small job of its own, and split at quantiles.
     """
     rows = hits.select(customer, session, number, hit_id, screen)
-
-    def linked_in(part: DataFrame, block: Column) -> DataFrame:
-        return next_in_sequence(
-            part,
-            keys=[customer, session],
-            order=[number, hit_id],
-            block=block,
-            carry=[screen],
-            distinct_on=hit_id,
-        )
-
-    # Lost sessions fall into one group whose numbers repeat, so ids split it further.
-    ids = F.floor(F.col(hit_id) / BLOCK_SIZE)
-    linked = linked_in(
-        rows.where(F.col(session).isNotNull()), numeric_block(number, BLOCK_SIZE)
-    ).unionByName(
-        linked_in(rows.where(F.col(session).isNull()), F.struct(F.col(number), ids.alias("ids")))
+    block = numeric_block(number, BLOCK_SIZE)
+    lost = F.col(session).isNull()
+    split = lost_hit_blocks(rows.where(lost), [customer], [number, hit_id])
+    if split is None:
+        rows = rows.withColumn("_part", F.when(lost, 0).otherwise(block))
+    else:
+        known = rows.where(~lost).withColumn("_part", block)
+        rows = known.unionByName(split.withColumn("_part", F.col("_part").cast("bigint")))
+    linked = next_in_sequence(
+        rows,
+        keys=[customer, session],
+        order=[number, hit_id],
+        block=F.col("_part").cast("bigint"),
+        carry=[screen],
+        distinct_on=hit_id,
     )
     return linked.where(F.col(f"next.{screen}").isNotNull()).select(
         F.col(customer).alias("customer_id"),

@@ -7,6 +7,8 @@ DataFrames; unreadable inputs go to quarantine folders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,26 +16,41 @@ from pyspark.sql import functions as F
 from trailflow.functions.paths import escapes_root, is_web_url, last_path_segment
 from trailflow.operators import archives
 from trailflow.runtime import fresh_path
-from trailflow.sources.objects import fetch_from_table, write_objects
+from trailflow.sources.objects import fetch_from_table, fetched_responses, write_objects
 from trailflow.sources.tables import read_raw, write_parquet
 
 UNZIP_PREFIX = "unzipped/"
+#: Tasks that fetch URLs or read archive directories side by side.
+FETCH_TASKS = 64
 HIT_EXPORT_FIELDS = ("customer_id", "session", "hitnumber", "screen_name")
 
 
+def remote_responses(
+    spark: SparkSession, root: str, fetch: Callable[[str], tuple] | None = None
+) -> DataFrame:
+    """``url, status, body`` for the download requests, from ``fetch`` or the table ``remote_files``.
+
+    ``fetch(url) -> (status, body, error)`` is called once for every different URL, on the executors;
+    ``sources.objects.http_fetch`` asks the live hosts.
+    """
+    if fetch is None:
+        return read_raw(spark, root, "remote_files").select("url", "status", "body")
+    requests = read_raw(spark, root, "fetch_requests")
+    return fetched_responses(requests, fetch, FETCH_TASKS)
+
+
 def fetched_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every download request with the response its URL gets (remote_files stands in for the web)."""
-    requests = read_raw(spark, root, "fetch_requests")
-    responses = read_raw(spark, root, "remote_files")
-    return fetch_from_table(requests, responses)
+    return fetch_from_table(read_raw(spark, root, "fetch_requests"), remote_responses(spark, root))
 
 
 def download_report(fetched: DataFrame) -> DataFrame:
     """Decide which responses are stored and why the others are not.
 
-    ``key`` is the object key, or the URL's last path segment. A response is stored when its
-    status is 200, its key stays inside the bucket, and no request with a smaller id is stored
-    under the same bucket and key; the first claimant per key is found with an aggregate.
+    ``fetched`` has ``status`` and the length of the ``body``, not its bytes. ``key`` is the object
+    key, or the URL's last path segment. A response is stored when its status is 200, its key stays
+    inside the bucket, and no request with a smaller id is stored under the same bucket and key; the
+    first claimant per key is found with an aggregate.
     """
     keyed = fetched.withColumn(
         "key", F.coalesce(F.col("object_key"), last_path_segment(F.col("url")))
@@ -60,26 +77,60 @@ def download_report(fetched: DataFrame) -> DataFrame:
         "key",
         "status",
         F.coalesce(stored, F.lit(False)).alias("stored"),
-        F.when(stored, F.length("body").cast("bigint")).alias("n_bytes"),
+        F.when(stored, F.col("body")).cast("bigint").alias("n_bytes"),
         error.alias("error"),
-        "body",
+        "url",
     )
 
 
-def download_to_buckets(spark: SparkSession, root: str, store_root: str) -> DataFrame:
-    """Download every request, store successful bodies unchanged, report every request."""
-    report = download_report(fetched_requests(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stored = report.where("stored").select(
-            F.concat_ws("/", "bucket", "key").alias("object"), F.col("body")
-        )
-        # At most one stored request per bucket and key, by construction of the report.
-        write_objects(stored, store_root, key="object", content="body", check_unique=False)
-        outcome = f"{store_root.rstrip('/')}_report"
-        write_parquet(report.drop("body"), outcome, partition_by=(), mode="error")
-    finally:
-        report.unpersist()
-    return spark.read.parquet(outcome)
+def download_to_buckets(
+    spark: SparkSession,
+    root: str,
+    store_root: str,
+    fetch: Callable[[str], tuple] | None = None,
+) -> DataFrame:
+    """Download every request, store successful bodies unchanged, report every request.
+
+    What is stored is decided on status and length; the bodies then go through one join.
+    """
+    responses = remote_responses(spark, root, fetch)
+    lengths = responses.withColumn("body", F.length("body"))
+    fetched = fetch_from_table(read_raw(spark, root, "fetch_requests"), lengths)
+    outcome = f"{store_root.rstrip('/')}_report"
+    write_parquet(download_report(fetched), outcome, partition_by=(), mode="error")
+    report = spark.read.parquet(outcome)
+    stored = report.where("stored").select("url", F.concat_ws("/", "bucket", "key").alias("object"))
+    bodies = stored.join(responses.select("url", "body"), "url").select("object", "body")
+    # At most one stored request per bucket and key, by construction of the report.
+    write_objects(bodies, store_root, key="object", content="body", check_unique=False)
+    return report.drop("url")
+
+
+def remote_exports(
+    spark: SparkSession,
+    root: str,
+    store_root: str,
+    quarantine: str,
+    fetch: Callable[[str], tuple] | None = None,
+) -> DataFrame:
+    """Download all requests, store them, and load the hit exports in the zip archives among them.
+
+    Returns a typed row for each line of their CSV members, with the object's ``bucket`` and ``key``,
+    ``member_index`` and ``line_no``. Lines that don't parse go to ``quarantine`` with the same. What
+    became of each request is in the folder named as the store with ``_report`` added.
+    """
+    report = download_to_buckets(spark, root, store_root, fetch)
+    stored = report.where("stored").select(F.concat_ws("/", "bucket", "key").alias("object"), "bucket", "key")
+    entries = archives.stored_entries(stored.repartition(FETCH_TASKS, "object"), store_root)
+    lines = archives.stored_lines(entries, store_root, ".csv").join(stored, "object")
+    keys = ["bucket", "key", "member_index"]
+    return typed_hits(archives.parsed_lines(lines, keys, HIT_EXPORT_FIELDS), keys, quarantine)
+
+
+def remote_exports_in_new_store(spark: SparkSession, root: str) -> DataFrame:
+    """``remote_exports`` with its store and quarantine in a fresh folder under the work folder."""
+    base = fresh_path(spark, "remote-exports")
+    return remote_exports(spark, root, f"{base}/store", f"{base}/quarantine")
 
 
 def download_to_new_store(spark: SparkSession, root: str) -> DataFrame:
@@ -143,26 +194,30 @@ def archive_hit_rows(
     """Typed hit rows from CSV members of readable archives; bad lines go to ``quarantine``."""
     entries = archives.zip_entries(read_raw(spark, root, "archives"), ["archive_id"])
     csv = archives.members(entries).where(F.col("member_name").endswith(".csv"))
-    good, short = archives.csv_lines(csv, ["archive_id", "member_index"], HIT_EXPORT_FIELDS)
+    keys = ["archive_id", "member_index"]
+    return typed_hits(archives.csv_lines(csv, keys, HIT_EXPORT_FIELDS), keys, quarantine)
+
+
+def typed_hits(
+    lines: tuple[DataFrame, DataFrame], keys: list[str], quarantine: str | None
+) -> DataFrame:
+    """Hit rows of parsed lines; other lines, and those whose numbers aren't, go to ``quarantine``."""
+    good, short = lines
     typed = good.withColumn("_customer", archives.integer_text("customer_id")).withColumn(
         "_number", archives.integer_text("hitnumber")
     )
     ok = F.col("_customer").isNotNull() & F.col("_number").isNotNull()
-    rows = typed.where(ok).select(
-        "archive_id",
-        F.col("member_index").cast("int").alias("member_index"),
+    if quarantine is not None:
+        bad = short.unionByName(typed.where(~ok).select(*keys, "line_no", "line"))
+        write_parquet(bad, quarantine, partition_by=(), mode="error")
+    return typed.where(ok).select(
+        *keys,
         "line_no",
         F.col("_customer").alias("customer_id"),
         "session",
         F.col("_number").alias("hitnumber"),
         "screen_name",
     )
-    if quarantine is not None:
-        bad = short.unionByName(
-            typed.where(~ok).select("archive_id", "member_index", "line_no", "line")
-        )
-        write_parquet(bad, quarantine, partition_by=(), mode="error")
-    return rows
 
 
 def archive_hits_with_quarantine(spark: SparkSession, root: str) -> DataFrame:

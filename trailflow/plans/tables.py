@@ -147,7 +147,7 @@ def split_hits(spark: SparkSession, root: str, output: str | None = None) -> Dat
     With ``output``, clean rows are written unchanged to its folder ``clean`` and the others,
     with their reason, to ``quarantine``. Returns the quarantined rows with their reason.
     """
-    tagged = read_raw(spark, root, "nav_hits").withColumn("reason", nav.quarantine_reason())
+    tagged = read_as_is(spark, root, "nav_hits").withColumn("reason", nav.quarantine_reason())
     rejected = tagged.where(F.col("reason").isNotNull())
     if output is None:
         return rejected

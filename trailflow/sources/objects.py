@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailflow.functions.paths import escapes_root, is_web_url
-from trailflow.runtime import ship_package
+from trailflow.runtime import cut_lineage, ship_package
 
 FETCHED = "status int, body binary, error string"
 
@@ -36,6 +36,18 @@ def fetch_from_table(requests: DataFrame, responses: DataFrame, url: str = "url"
     return requests.join(served, cond, "left").drop("_served_url")
 
 
+def fetched_responses(
+    requests: DataFrame, fetch: Callable[[str], tuple], tasks: int, url: str = "url"
+) -> DataFrame:
+    """``url, status, body`` of every different http(s) URL, fetched once by ``tasks`` tasks.
+
+    The answers are written to the shared work folder, so nothing is fetched again when they are
+    read several times or an executor is lost afterwards.
+    """
+    urls = requests.where(is_web_url(F.col(url))).select(F.col(url).alias("url")).distinct()
+    return cut_lineage(fetch_with(urls.repartition(tasks), fetch).drop("error"), "responses")
+
+
 def http_fetch(url: str, timeout: float = 30.0) -> tuple:
     """Fetch one URL over HTTP(S): ``(status, body, error)``; failures become error rows."""
     import urllib.error
@@ -79,7 +91,8 @@ def fetch_with(
     return requests.mapInPandas(run, schema)
 
 
-def _filesystem(root: str):
+def filesystem(root: str):
+    """The ``pyarrow`` filesystem that holds ``root``, and its path there."""
     import pyarrow.fs as pafs
 
     return pafs.FileSystem.from_uri(root)
@@ -107,7 +120,7 @@ def write_objects(
         raise ValueError("each object key may be written once")
 
     def store(rows) -> None:
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
         made = set()
         for row in rows:
             path = posixpath.join(base, row[key])
