@@ -239,25 +239,49 @@ def places_beside(found: DataFrame) -> DataFrame:
     )
 
 
+def uncovered(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` without the values beside them where no further document has to be looked for.
+
+    That is where another passage found covers the next word, and where an earlier one ended at the
+    same word: there, the last document compared has added nothing.
+    """
+    known = found.select("id", F.col("start").alias("a"), F.col("end").alias("b"), F.col("turn").alias("then"))
+    known = known.distinct()
+    keys = ["id", "start", "end", "turn"]
+    ends = rows.select(*keys).distinct().join(known, "id").groupBy(*keys).agg(
+        F.max(F.expr("(a < start and b >= start) or (a = start and then < turn)")).alias("no_start"),
+        F.max(F.expr("(b > end and a <= end) or (b = end and then < turn)")).alias("no_end"),
+    )
+    zeros = F.array_repeat(F.lit(0).cast("bigint"), BANDS)
+    before, after = F.slice("beside", 1, BANDS), F.slice("beside", BANDS + 1, BANDS)
+    left = F.concat(
+        F.when(F.col("no_start"), zeros).otherwise(before), F.when(F.col("no_end"), zeros).otherwise(after)
+    )
+    return rows.join(ends, keys).withColumn("beside", left)
+
+
 def copied_passages(texts: DataFrame, threshold: float) -> DataFrame:
     """``id, start, end, other, from, to``: passages of a document and where ``other`` has them."""
     with written_for_now(paragraph_keys(texts), "paragraphs") as places:
         pairs = cut_lineage(colliding_pairs(places), "pairs")
     done, found = pairs.select("id", "other"), None
     later = texts
+    turn = 0
     while not pairs.isEmpty():
-        rows = cut_lineage(compared(later, pairs, threshold), "compared")
+        rows = compared(later, pairs, threshold).withColumn("turn", F.lit(turn))
+        rows = cut_lineage(rows, "compared")
         if found is None:
             # Later pairs are among the documents that share something with a first one.
             sharing = broadcast_if_small(rows.select("id").distinct())
             later = cut_lineage(texts.join(sharing, "id", "left_semi"), "sharing-texts")
         found = rows if found is None else found.union(rows)
-        more = colliding_pairs(places_beside(rows))
+        more = colliding_pairs(places_beside(uncovered(rows, found)))
+        turn += 1
         pairs = cut_lineage(more.join(broadcast_if_small(done), ["id", "other"], "left_anti"), "pairs")
         done = done.union(pairs.select("id", "other"))
     if found is None:
         found = compared(texts, pairs, threshold)
-    return found.drop("beside").where(F.col("end") - F.col("start") >= PARAGRAPH_WORDS).distinct()
+    return found.drop("beside", "turn").where(F.col("end") - F.col("start") >= PARAGRAPH_WORDS).distinct()
 
 
 def repeated_passages(
