@@ -3,8 +3,10 @@
 - ``land_hits``: append newly arrived hit files to a ym-partitioned folder, exactly once.
 - ``dedupe_hit_stream``: emit each hit id once, at its first arrival, across restarts.
 - ``refresh_month_paths``: keep month partitions of session paths correct as hits land.
-- ``maintain_session_results``: keep per-session results (paths, transition counts) current
-  when late hits land inside sessions, by recomputing only the sessions a batch touches.
+- ``maintain_session_results``: keep per-session results such as transition counts current when
+  late hits land inside sessions, by recomputing only the sessions a batch touches.
+
+Session paths need only a session's first hits; ``streaming.paths`` keeps those as state.
 """
 
 from __future__ import annotations
@@ -202,19 +204,9 @@ def latest_session_results(spark: SparkSession, snapshots: str, result_ddl: str)
     )
 
 
-PATHS_DDL = "path array<string>, path_length int"
 EDGES_DDL = "src string, dst string, n bigint"
 
 
-def session_path_results(target_screen: str, max_hops: int = 5) -> Callable[[DataFrame], DataFrame]:
-    """``compute`` for ``maintain_session_results``: the sessions' paths to ``target_screen``."""
-
-    def compute(hits: DataFrame) -> DataFrame:
-        return nav.session_paths(hits, target_screen, max_hops)
-
-    return compute
-
-
 def session_edge_results(hits: DataFrame) -> DataFrame:
     """``compute`` for ``maintain_session_results``: per-session within-session edge counts."""
     edges = nav.session_transitions(hits).where(
