@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailflow.llm.scripts import SPACELESS
 from trailflow.runtime import broadcast_if_small, cut_lineage
 
 #: Share of an item's shingles that a document must hold.
@@ -27,11 +28,16 @@ SHINGLE_WORDS = 5
 MISS_RATE = 1e-6
 
 
+def words(text: Column) -> Column:
+    """Runs of letters and digits, lower-cased; single characters in scripts without spaces."""
+    spaced = F.regexp_replace(F.lower(text), f"([{SPACELESS}])", " $1 ")
+    return F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
-    """Distinct hashes of all runs of ``size`` lower-cased words; none for shorter texts."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Distinct hashes of all runs of ``size`` words; none for shorter texts."""
     return F.transform(
-        F.array(words),
+        F.array(words(text)),
         lambda w: F.when(
             F.size(w) >= size,
             F.array_distinct(
@@ -44,6 +50,23 @@ def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
     )[0]
 
 
+def documents_with_phrases(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Pairs ``doc, item`` where ``text`` holds all words of an item of one to four words in a row.
+
+    Documents are cut into runs of just the lengths that such items have. Returns None without items.
+    """
+    short = items.withColumn("n_words", F.size(words(F.col("text"))))
+    short = cut_lineage(short.where(F.col("n_words").between(1, SHINGLE_WORDS - 1)), "short-items")
+    lengths = sorted(row.n_words for row in short.select("n_words").distinct().collect())
+    if not lengths:
+        return None
+    runs = F.concat(*[shingles(F.col("text"), n) for n in lengths])
+    whole = F.coalesce(*[F.when(F.col("n_words") == n, shingles(F.col("text"), n)) for n in lengths])
+    phrases = short.select("item", F.explode(whole).alias("hash"))
+    held = texts.select("doc", F.explode(runs).alias("hash"))
+    return held.join(broadcast_if_small(phrases), "hash").select("doc", "item").distinct()
+
+
 def contained_items(
     docs: DataFrame,
     items: DataFrame,
@@ -56,14 +79,17 @@ def contained_items(
     """The pairs of document and item where the document holds the item: both ids, ``containment``.
 
     Containment is the share of the item's distinct shingles that occur in the document, at least
-    ``threshold``. Words are runs of letters and digits; case, punctuation and white space don't
-    count. Null and empty texts, and items of fewer than five words, are in no pair: too short to
-    be told from ordinary text. Null ids are in no pair. Repeated ids count as one document with
-    all of their texts, and repeated rows change nothing.
+    ``threshold``. Words are runs of letters and digits, or single characters in scripts without
+    spaces; case, punctuation and white space don't count. An item of fewer than five words is held by
+    documents with all its words in a row. Null and empty texts and null ids are in no pair. Repeated
+    ids count as one document with all of their texts, and repeated rows change nothing.
     """
+    items = items.select(items[item_id].alias("item"), items[item_text].alias("text")).where(
+        F.col("item").isNotNull()
+    )
     tests = cut_lineage(
-        items.select(items[item_id].alias("item"), shingles(items[item_text]).alias("hashes"))
-        .where(F.col("item").isNotNull() & (F.size("hashes") > 0))
+        items.select("item", shingles(F.col("text")).alias("hashes"))
+        .where(F.size("hashes") > 0)
         .withColumn("n_item", F.size("hashes")),
         "test-items",
     )
@@ -94,10 +120,16 @@ def contained_items(
         .agg(F.count_distinct("hash").alias("n_shared"))
     )
     share = F.col("n_shared") / F.col("n_item")
-    return (
+    pairs = (
         shared.join(candidates, ["doc", "item"], "left_semi")
         .where(share >= threshold)
-        .select(
-            F.col("doc").alias(id_column), F.col("item").alias(item_id), share.alias("containment")
-        )
+        .select("doc", "item", share.alias("containment"))
+    )
+    phrases = documents_with_phrases(texts, items)
+    if phrases is not None:
+        pairs = pairs.unionByName(phrases.withColumn("containment", F.lit(1.0)))
+        # An id that has both a short and a long text counts once.
+        pairs = pairs.groupBy("doc", "item").agg(F.max("containment").alias("containment"))
+    return pairs.select(
+        F.col("doc").alias(id_column), F.col("item").alias(item_id), "containment"
     )

@@ -10,7 +10,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-WORD = re.compile(r"\w+")
+from trailflow.llm.scripts import SPACELESS
+
+#: Runs of letters and digits, or single characters in scripts without spaces.
+WORD = re.compile(rf"[^\W{SPACELESS}]+|\w")
 #: Shingles are runs of this many consecutive words unless an operator is told otherwise.
 SHINGLE_WORDS = 5
 #: Distinct words whose hashes a Python worker remembers before it starts afresh.
