@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailflow.operators.balanced import join_counted
 from trailflow.operators.components import connected_components
-from trailflow.runtime import cut_lineage
+from trailflow.runtime import broadcast_if_small, cut_lineage
 
 #: PrefixSpan compares a support in floating point. It is asked for slightly less, and the exact
 #: share decides.
@@ -74,3 +74,27 @@ def shared_session_groups(hits: DataFrame) -> DataFrame:
     return counts.join(placed, F.col("customer_id") == F.col("node")).select(
         "customer_id", F.col("component").alias("group_id"), "group_size", "n_shared_sessions"
     )
+
+
+def session_surprise(edges: DataFrame) -> DataFrame:
+    """How rare the moves of each session are among all moves from the same screens.
+
+    ``edges`` are within-session transitions; those without a session or source screen don't count.
+    ``surprise`` is the mean of -ln p over the session's ``n_moves`` moves, where p is the share of a
+    move among all from its screen, and ``rarest_p`` the smallest p.
+    """
+    moves = edges.where("src is not null and session is not null")
+    moves = moves.groupBy("customer_id", "session", "src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    moves = cut_lineage(moves, "session-moves")
+    pairs = moves.groupBy("src", "dst").agg(F.sum("n").alias("n_pair"))
+    share = F.col("n_pair") / F.sum("n_pair").over(Window.partitionBy("src"))
+    shares = broadcast_if_small(cut_lineage(pairs.select("src", "dst", share.alias("p")), "move-shares"))
+    return (
+        moves.join(shares, ["src", "dst"])
+        .groupBy("customer_id", "session")
+        .agg(
+            F.sum("n").alias("n_moves"),
+            (F.sum(F.col("n") * F.abs(F.ln("p"))) / F.sum("n")).alias("surprise"),
+            F.min("p").alias("rarest_p"),
+        )
+    )

@@ -178,6 +178,18 @@ def screen_spellings(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("screen_name", usual.alias("usual_name"), "n_hits")
 
 
+def unusual_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """How rare each session's moves between screens are, to find bots and taken-over accounts.
+
+    Odd spellings of a screen's name don't make a move rare.
+    """
+    spellings = cut_lineage(screen_spellings(spark, root), "screen-spellings")
+    names = broadcast_if_small(spellings.select("screen_name", "usual_name"))
+    named = hits(spark, root).select("hit_id", "customer_id", "session", "hitnumber", "screen_name")
+    named = named.join(names, "screen_name", "left").withColumn("screen_name", F.col("usual_name"))
+    return sequences.session_surprise(nav.session_transitions(named))
+
+
 def conform_screen_names(spark: SparkSession, root: str, output: str) -> DataFrame:
     """Write all hits with the usual spelling of their screen to ``output``.
 
@@ -269,3 +281,20 @@ grouped AS (SELECT a, min(b) AS group_id, count(*) AS group_size FROM reach GROU
 SELECT customer_id, group_id, group_size, count(*) AS n_shared_sessions
 FROM shared JOIN grouped ON customer_id = a GROUP BY ALL
 """
+
+UNUSUAL_SESSIONS_SQL = f"""
+WITH names AS ({SCREEN_SPELLINGS_SQL}), h AS (
+  SELECT DISTINCT hit_id, customer_id, session, hitnumber, usual_name AS screen
+  FROM nav_hits LEFT JOIN names USING (screen_name) WHERE session IS NOT NULL
+), m AS (
+  SELECT customer_id, session, screen AS src, lead(screen) OVER (
+    PARTITION BY customer_id, session ORDER BY hitnumber NULLS FIRST, hit_id) AS dst
+  FROM h
+), p AS (
+  SELECT customer_id, session,
+         count(*) OVER (PARTITION BY src, dst) / count(*) OVER (PARTITION BY src) AS p
+  FROM m WHERE src IS NOT NULL AND dst IS NOT NULL
+)
+SELECT customer_id, session, count(*) AS n_moves, avg(abs(ln(p))) AS surprise, min(p) AS rarest_p
+FROM p GROUP BY customer_id, session
+"""
