@@ -11,7 +11,7 @@ from trailflow.operators import checks
 from trailflow.operators import navigation as nav
 from trailflow.plans.landing import read_hits_folder
 from trailflow.sources import tables
-from trailflow.sources.jdbc import JdbcSettings, read_sliced
+from trailflow.sources.jdbc import JdbcSettings, read_sliced, row_at
 from trailflow.streaming import hits as hit_streams
 
 
@@ -80,10 +80,28 @@ def test_jdbc_slices_read_every_row_once(spark):
     rows = [(i, f" name {i} ") for i in range(1, 40)] + [(999999999, "José  Ávila")]
     spark.createDataFrame(rows, "holder_id bigint, full_name string").write.format("jdbc").option("url", url).option("dbtable", "H").mode("overwrite").save()
     df = read_sliced(spark, JdbcSettings(url, None, None, False), "H", "holder_id", slices=5)
-    assert df.rdd.getNumPartitions() == 5
+    sizes = df.groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(row["count"] for row in sizes) == [8] * 5
     assert sorted(tuple(r) for r in df.collect()) == sorted(rows)
 
 
+def test_clause_for_one_row_suits_the_database():
+    assert row_at("jdbc:mysql://host/db", 7) == "LIMIT 1 OFFSET 7"
+    assert row_at("jdbc:derby:memory:x", 7) == "OFFSET 7 ROWS FETCH NEXT 1 ROWS ONLY"
+
+
+def test_jdbc_slices_of_repeated_and_missing_keys(spark):
+    """Made-up keys: one holds most rows, some are NULL; then a table without rows."""
+    url = "jdbc:derby:memory:repeatedkeys;create=true"
+    keys = [(5,)] * 20 + [(1,), (9,), (None,), (None,)]
+    for name, rows in (("K", keys), ("E", [])):
+        spark.createDataFrame(rows, "k bigint").write.format("jdbc").option("url", url).option(
+            "dbtable", name
+        ).mode("overwrite").save()
+        found = read_sliced(spark, JdbcSettings(url, None, None, False), name, "k", slices=4)
+        assert sorted((row.k or 0) for row in found.collect()) == sorted(k or 0 for (k,) in rows)
+
+
 def test_landing_reruns_add_nothing(spark, sf001, scratch_dir):
     source = os.path.join(scratch_dir, "source")
     target = os.path.join(scratch_dir, "target")
