@@ -105,9 +105,8 @@ def agreeing(a: np.ndarray, b: np.ndarray) -> int:
 class Alignment:
     """Follows two texts side by side from any place on; what comes after a run is found once."""
 
-    def __init__(self, a: np.ndarray, b: np.ndarray) -> None:
-        self.a, self.b = a, b
-        self.shingles = shingle_hashes(a), shingle_hashes(b)
+    def __init__(self, a: np.ndarray, b: np.ndarray, shingles: tuple[np.ndarray, np.ndarray]) -> None:
+        self.a, self.b, self.shingles = a, b, shingles
         self.after: dict[tuple[int, int], tuple[int, int, int] | None] = {}
 
     def blocks(self, i: int, j: int) -> list[tuple[int, int, int]]:
@@ -169,11 +168,14 @@ def passages_of_pair(
     a: np.ndarray, b: np.ndarray, seeds: np.ndarray, threshold: float
 ) -> list[tuple[int, int, int, int]]:
     """The passages around equal words that start at each ``(i, j)`` of ``seeds``, each once."""
-    forward, backward = Alignment(a, b), Alignment(a[::-1], b[::-1])
+    shingles = shingle_hashes(a), shingle_hashes(b)
+    forward = Alignment(a, b, shingles)
+    backward = Alignment(a[::-1], b[::-1], (shingles[0][::-1], shingles[1][::-1]))
     found, covered = [], 0
     for i, j in seeds[np.lexsort((seeds[:, 1], seeds[:, 0]))].tolist():
-        equal = np.array_equal(a[i : i + SHINGLE_WORDS], b[j : j + SHINGLE_WORDS])
-        if i + SHINGLE_WORDS > covered and equal:
+        if i + SHINGLE_WORDS <= covered:
+            continue
+        if np.array_equal(a[i : i + SHINGLE_WORDS], b[j : j + SHINGLE_WORDS]):
             found.append(whole_passage(forward, backward, i, j, threshold))
             covered = max(covered, found[-1][1])
     return found

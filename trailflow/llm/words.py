@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -16,29 +17,61 @@ from trailflow.llm.scripts import SPACELESS
 WORD = re.compile(rf"[^\W{SPACELESS}]+|\w")
 #: Shingles are runs of this many consecutive words unless an operator is told otherwise.
 SHINGLE_WORDS = 5
-#: Distinct words whose hashes a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+#: Characters that are hashed at a time; longer words are hashed by themselves.
+HASHED_CHARACTERS = 2**16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """Word to 64-bit hash, computed on first use. Bounded: it empties itself when full."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+@cache
+def character_kinds() -> np.ndarray:
+    """By code point: 0 outside words, 1 within them, 2 if the character is a word by itself."""
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    kinds = np.zeros(len(every), np.uint8)
+    for found in re.finditer(rf"([^\W{SPACELESS}]+)|\w+", every):
+        kinds[found.start() : found.end()] = 1 if found[1] else 2
+    return kinds
 
 
-_HASHES = WordHashes()
+@cache
+def place_factors() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number by a character's place, and their inverses modulo 2 ** 64."""
+    inverse = np.uint64(pow(int(_ODD), -1, 2**64))
+    powers = (np.full(HASHED_CHARACTERS, factor) for factor in (_ODD, inverse))
+    up, down = map(np.multiply.accumulate, powers)
+    return up, down
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """One hash per word of ``text``, lower-cased, in order."""
-    words = WORD.findall(text.lower())
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    """One 64-bit hash per word of ``text``, lower-cased, in order; ``WORD`` says what a word is.
+
+    A word's hash is a polynomial of its characters. The sums over whole stretches of text give those
+    of all words in them at once.
+    """
+    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = character_kinds()[points]
+    within = kinds > 0
+    parted = np.ones(len(points) + 1, bool)
+    parted[1:-1] = kinds[1:] * kinds[:-1] != 1
+    starts = np.flatnonzero(within & parted[:-1])
+    ends = np.flatnonzero(within & parted[1:]) + 1
+    values = np.zeros(len(starts), np.uint64)
+    up, down = place_factors()
+    done = 0
+    while done < len(starts):
+        begin = starts[done]
+        last = int(np.searchsorted(ends, begin + HASHED_CHARACTERS, side="right"))
+        if last == done:
+            last = done + 1
+            values[done] = xxhash.xxh3_64_intdigest(points[begin : ends[done]].tobytes())
+        else:
+            stretch = points[begin : ends[last - 1]]
+            sums = np.zeros(len(stretch) + 1, np.uint64)
+            np.cumsum(stretch * up[: len(stretch)], out=sums[1:])
+            first = starts[done:last] - begin
+            values[done:last] = (sums[ends[done:last] - begin] - sums[first]) * down[first]
+        done = last
+    return mixed(values)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
