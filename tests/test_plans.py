@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from trailflow.operators import navigation as nav
+from trailflow.plans import walks
 from trailflow.sources.tables import read_raw
 
 
@@ -42,6 +43,13 @@ def test_session_transitions_read_hits_as_often_as_customer_transitions(spark, s
     assert sessions.count("Exchange hashpartitioning") == customers.count("Exchange hashpartitioning")
 
 
+def test_chains_shuffle_only_edges_and_read_no_hits(spark, sf001):
+    plan = _plan(walks.session_chain_matches(spark, sf001))
+    assert "hitnumber" not in plan and "Window" not in plan
+    assert plan.count("FileScan parquet") == 5
+    assert plan.count("Exchange hashpartitioning") <= 2
+
+
 def test_lost_sessions_of_one_customer_are_split_evenly(spark, monkeypatch):
     monkeypatch.setattr(nav, "BLOCK_SIZE", 500)
     monkeypatch.setattr(nav, "SPLITS", 8)
