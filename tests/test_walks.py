@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trailflow.operators import graph, walks
 from trailflow.plans import navigation as navplans
@@ -127,3 +128,11 @@ def test_reach_probability_on_sessions(spark, sf01):
 )
 def test_walk_jobs_match_sql(spark, sf01, job, sql):
     assert_matches(job(spark, sf01), sf01, sql)
+
+
+def test_many_matches_of_few_edges_are_spread_over_tasks(spark):
+    edges = spark.range(300).selectExpr("id AS user", "inline(array(('A', 'B', 1L), ('B', 'T', 2L))) AS (src, dst, n)")
+    matches = walks.motif_matches(edges, "T", rows_per_task=10_000, users_per_list=50)
+    sizes = [r["count"] for r in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 * 300
+    assert len(sizes) > 3 and max(sizes) < 60_000
