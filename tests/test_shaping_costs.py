@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -140,3 +141,26 @@ def test_stack_casts_mixed_types(spark):
         shaping.stack(df, ["a", "b"]).collect()
     got = sorted((r.StackedColumn for r in shaping.stack(df, ["a", "b"], cast="string").collect()), key=repr)
     assert got == ["1", "x", "y", None]
+
+
+def test_reports_of_one_time_span_share_its_item_sums(spark):
+    day = dt.date(2026, 1, 1)
+    periods = spark.createDataFrame(
+        [(report, day, day + dt.timedelta(2)) for report in range(3)],
+        "report_id bigint, period_start date, period_end date",
+    )
+    groups = spark.createDataFrame(
+        [(0, day, day + dt.timedelta(2), "EC2", None, Decimal("5"))],
+        "report_id bigint, period_start date, period_end date, service string, account_id string, "
+        "amount decimal(38,10)",
+    )
+    items = spark.createDataFrame(
+        [(1, day, "EC2", None, Decimal("2")), (2, day + dt.timedelta(1), "EC2", None, Decimal("1"))],
+        "line_id bigint, usage_date date, service string, account_id string, amount decimal(28,6)",
+    )
+    compared = costs.reconcile(periods, groups, items)
+    assert {r.report_id: (r.items_amount, r.difference) for r in compared.collect()} == {
+        0: (3, 2), 1: (3, None), 2: (3, None)
+    }
+    plan = compared._jdf.queryExecution().analyzed().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [report_id" in line and "items_amount" in line]
