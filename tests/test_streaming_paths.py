@@ -8,6 +8,8 @@ import pytest
 
 from trailflow import schemas
 from trailflow.operators import navigation as nav
+from trailflow.runtime import session_settings
+from trailflow.streaming import files
 from trailflow.streaming import paths as stream
 from trailflow.streaming.files import batch_folder
 
@@ -85,3 +87,18 @@ def test_run_stopped_between_output_and_commit(spark, scratch_dir, monkeypatch):
     assert spark.read.parquet(batch_folder(places[1], 1)).count() > 0
     found = stream.maintain_session_paths(spark, *places, TARGET)
     assert as_rows(found) == as_rows(nav.session_paths(spark.read.parquet(places[0]), TARGET))
+
+
+def test_streamed_tasks_read_little_unless_the_session_says_otherwise(spark, scratch_dir):
+    source, key = f"{scratch_dir}/source", "spark.sql.files.maxPartitionBytes"
+    seen = []
+
+    def note(batch, batch_id):
+        seen.append(batch.sparkSession.conf.get(key))
+
+    spark.range(3).write.parquet(source)
+    files.run_batches(files.file_stream(spark, source, "id bigint"), note, f"{scratch_dir}/first")
+    with session_settings(spark, {key: "5m"}):
+        files.run_batches(files.file_stream(spark, source, "id bigint"), note, f"{scratch_dir}/second")
+    assert seen == ["32m", "5m"]
+    assert key not in spark.conf.getAll
