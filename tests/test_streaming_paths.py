@@ -89,8 +89,15 @@ def test_run_stopped_between_output_and_commit(spark, scratch_dir, monkeypatch):
     assert as_rows(found) == as_rows(nav.session_paths(spark.read.parquet(places[0]), TARGET))
 
 
-def test_streamed_tasks_read_little_unless_the_session_says_otherwise(spark, scratch_dir):
-    source, key = f"{scratch_dir}/source", "spark.sql.files.maxPartitionBytes"
+@pytest.mark.parametrize(
+    ("key", "usual"),
+    [
+        ("spark.sql.files.maxPartitionBytes", "32m"),
+        ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"),
+    ],
+)
+def test_streamed_tasks_read_little_unless_the_session_says_otherwise(spark, scratch_dir, key, usual):
+    source = f"{scratch_dir}/source"
     seen = []
 
     def note(batch, batch_id):
@@ -100,5 +107,5 @@ def test_streamed_tasks_read_little_unless_the_session_says_otherwise(spark, scr
     files.run_batches(files.file_stream(spark, source, "id bigint"), note, f"{scratch_dir}/first")
     with session_settings(spark, {key: "5m"}):
         files.run_batches(files.file_stream(spark, source, "id bigint"), note, f"{scratch_dir}/second")
-    assert seen == ["32m", "5m"]
+    assert seen == [usual, "5m"]
     assert key not in spark.conf.getAll
