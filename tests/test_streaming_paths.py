@@ -10,6 +10,7 @@ from trailflow import schemas
 from trailflow.operators import navigation as nav
 from trailflow.runtime import session_settings
 from trailflow.streaming import files
+from trailflow.streaming import hits as hit_stream
 from trailflow.streaming import paths as stream
 from trailflow.streaming.files import batch_folder
 
@@ -109,3 +110,22 @@ def test_streamed_tasks_read_little_unless_the_session_says_otherwise(spark, scr
         files.run_batches(files.file_stream(spark, source, "id bigint"), note, f"{scratch_dir}/second")
     assert seen == [usual, "5m"]
     assert key not in spark.conf.getAll
+
+
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "RocksDB"), (HEAP_STORE, "HDFSBacked")])
+def test_seen_ids_are_kept_on_disk_unless_the_session_says_otherwise(spark, scratch_dir, chosen, used):
+    rows = made_up_hits(5)
+    places = [f"{scratch_dir}/{name}" for name in ("source", "target", "checkpoint")]
+    key = "spark.sql.streaming.stateStore.providerClass"
+    arrive(spark, rows[::2], places[0])
+    with session_settings(spark, {key: chosen} if chosen else {}):
+        hit_stream.dedupe_hit_stream(spark, *places)
+    arrive(spark, rows, places[0])
+    found = hit_stream.dedupe_hit_stream(spark, *places)
+    assert sorted(r.hit_id for r in found.collect()) == sorted({row[0] for row in rows})
+    for batch in (0, 1):
+        with open(f"{places[2]}/offsets/{batch}") as log:
+            assert f"{used}StateStoreProvider" in log.read()
