@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from trailflow.operators import intent
@@ -72,3 +73,19 @@ def test_no_earlier_weeks_to_learn_from(spark):
     for rows, expected in [([row], [(1, 0.5)]), ([], [])]:
         found = intent.intent_scores(spark.createDataFrame(rows, ddl), "Apply", AS_OF)
         assert [tuple(r) for r in found.collect()] == expected
+
+
+def test_scores_after_the_session_observed_a_metric(spark):
+    """Made-up hits: one customer applied a week ago, the other never."""
+    watch = Observation("before-scores")
+    spark.range(3).observe(watch, F.count(F.lit(1)).alias("n")).collect()
+    assert watch.get["n"] == 3
+    moments = [AS_OF - dt.timedelta(days=n) for n in (9, 3)]
+    rows = [
+        (customer * 10 + k, customer, screen, at, at)
+        for customer, screen in [(1, "Apply"), (2, "Home")]
+        for k, at in enumerate(moments)
+    ]
+    ddl = "hit_id long, customer_id long, screen_name string, hit_ts timestamp_ntz, loaded_at timestamp_ntz"
+    scores = dict(intent.intent_scores(spark.createDataFrame(rows, ddl), "Apply", AS_OF).collect())
+    assert scores[1] > 0.5 > scores[2]

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailflow.operators.models import saved_model
 from trailflow.operators.navigation import dedupe_hits
 from trailflow.runtime import cut_lineage
 
@@ -74,5 +75,6 @@ def intent_scores(
     if past.isEmpty():
         return present.select("customer_id", F.lit(0.5).alias("score"))
     stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=0.001)]
-    scored = Pipeline(stages=stages).fit(past).transform(present)
+    model = saved_model(hits.sparkSession, Pipeline(stages=stages).fit(past), "intent-model")
+    scored = model.transform(present)
     return scored.select("customer_id", vector_to_array("probability")[1].alias("score"))

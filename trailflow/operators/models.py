@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailflow.runtime import fresh_path
@@ -49,6 +49,17 @@ def first_screens(hits: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
+def saved_model(spark: SparkSession, fitted: PipelineModel, name: str) -> PipelineModel:
+    """``fitted`` as saved in the work folder and loaded again, to score with.
+
+    It is the artefact a scoring job would load, and unlike the fitted object it carries no training
+    summary tied to the session, which can't be sent to tasks once the session has observed a metric.
+    """
+    location = fresh_path(spark, name)
+    fitted.write().save(location)
+    return PipelineModel.load(location)
+
+
 def conversion_model(
     sessions: DataFrame,
     categorical: list[str],
@@ -70,11 +81,7 @@ def conversion_model(
         LogisticRegression(labelCol=label, featuresCol="features", maxIter=50, regParam=0.01),
     ]
     fitted = Pipeline(stages=stages).fit(filled.where(~F.col("held_out")))
-    # Score with the saved model: it is the artefact a scoring job would load, and unlike the
-    # fitted object it carries no training summary tied to the session.
-    location = fresh_path(sessions.sparkSession, "conversion-model")
-    fitted.write().save(location)
-    model = PipelineModel.load(location)
+    model = saved_model(sessions.sparkSession, fitted, "conversion-model")
     return model.transform(filled).select(
         "customer_id",
         "session",
