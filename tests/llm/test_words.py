@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from trailflow.llm.words import HASHED_CHARACTERS, WORD, word_hashes
+from trailflow.llm.words import HASHED_CHARACTERS, WORD, character_kinds, word_hashes
 
 pieces = st.one_of(st.sampled_from(["a", "ab", "ba", "A", " ", "\n", "_", "7", "é", "中", "文", "ไ", "İ", "Σ"]), st.text())
 
@@ -26,3 +28,9 @@ def test_words_at_the_end_of_a_stretch_and_longer_ones() -> None:
     for size in (HASHED_CHARACTERS - 1, HASHED_CHARACTERS, HASHED_CHARACTERS + 1):
         check("x" * size + " y x " + "x" * size)
     check("one two three " * HASHED_CHARACTERS)
+
+
+def test_every_character_joins_words_as_the_pattern_says() -> None:
+    kinds = character_kinds().tolist()
+    assert kinds == [len(WORD.findall(2 * chr(point))) for point in range(sys.maxunicode + 1)]
+    check("0ꀀ")

@@ -28,7 +28,7 @@ def character_kinds() -> np.ndarray:
     """By code point: 0 outside words, 1 within them, 2 if the character is a word by itself."""
     every = "".join(map(chr, range(sys.maxunicode + 1)))
     kinds = np.zeros(len(every), np.uint8)
-    for found in re.finditer(rf"([^\W{SPACELESS}]+)|\w+", every):
+    for found in re.finditer(rf"([^\W{SPACELESS}]+)|\w", every):
         kinds[found.start() : found.end()] = 1 if found[1] else 2
     return kinds
 
