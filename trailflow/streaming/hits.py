streaming_transition_counts: read each batch's sessions once

Symptom: Counting transitions in 2.4 million streamed hits read 18.4 million rows and 630 MB of shuffle data.
Evidence: Each batch found its sessions' hits by a join that ran again for every step of the transitions, and the newest snapshots were found by reading all snapshots twice.
Fix: A window over each session finds the hits of touched sessions in one pass, and their five needed columns are kept while the batch is handled. Arriving rows are no longer cached with all columns. Snapshots are read once.
Effect: at 1 GB of input CPU 1403 -> 1108 s, shuffle 4.10 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 8.21 -> 3.84 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 405 -> 336 MB; at 6 GB of input CPU 6150 -> 4430 s, shuffle 25.12 -> 22.52 GB, spill 0.00 -> 0.00 GB, read 49.29 -> 22.96 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1402 -> 1269 s, shuffle 4.43 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 4.14 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 408 -> 336 MB.

@@ -11,10 +11,10 @@ Session paths need only a session's first hits; ``streaming.paths`` keeps those
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailflow import schemas
@@ -23,6 +23,8 @@ from trailflow.streaming.files import batch_folder, file_stream, run_available,
 
 #: Buckets of (customer, session) used to lay out landed hits for session lookups.
 SESSION_BUCKETS = 64
+#: What puts a session's hits in order and says which screens they show.
+SESSION_COLUMNS = ("customer_id", "session", "hitnumber", "hit_id", "screen_name")
 
 
 def land_hits(
@@ -124,60 +126,72 @@ def maintain_session_results(
     compute: Callable[[DataFrame], DataFrame],
     result_ddl: str,
     max_files_per_trigger: int | None = None,
+    columns: Sequence[str] = SESSION_COLUMNS,
 ) -> None:
     """Recompute ``compute(hits)`` for every session a micro-batch touches.
 
     Hits land under ``landed`` partitioned by a (customer, session) bucket and the batch id.
     For the sessions in a batch, all their landed hits are read back (only their buckets are
-    listed), ``compute`` runs on them, and the rows — plus one marker row per session, so a
-    session whose results vanished is recorded too — are written as that batch's snapshot. The
+    listed), ``compute`` runs on their ``columns``, and the rows — plus one marker row per session,
+    so a session whose results vanished is recorded too — are written as that batch's snapshot. The
     current result of a session is its latest snapshot (``latest_session_results``).
     ``compute`` must return ``customer_id, session`` and the columns of ``result_ddl``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read three times below; keep it for the duration of the handler.
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        buckets = _land_sessions(batch, batch_id, landed)
+        if not buckets:
+            return
+        hits = _touched_hits(spark, landed, buckets, batch_id, columns).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _recompute_sessions(spark, batch, batch_id, landed, snapshots, compute, result_ddl)
+            # Once they are all kept, Spark knows that sessions lie together and shuffles them no more.
+            hits.count()
+            _write_snapshot(hits, compute, result_ddl, batch_folder(snapshots, batch_id))
         finally:
-            batch.unpersist()
+            hits.unpersist()
 
     run_batches(file_stream(spark, source, schemas.NAV_HITS, max_files_per_trigger), handle, checkpoint)
 
 
-def _recompute_sessions(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    landed: str,
-    snapshots: str,
-    compute: Callable[[DataFrame], DataFrame],
-    result_ddl: str,
-) -> None:
-    """Land one batch and write the snapshot of every session it touches."""
-    sessions = batch.where(F.col("session").isNotNull())
+def _land_sessions(batch: DataFrame, batch_id: int, landed: str) -> list[int]:
+    """Write the batch's hits that have a session; returns the buckets that received some."""
+    written = Observation("landed-buckets")
     (
-        sessions.withColumn("bucket", _session_bucket())
+        batch.where(F.col("session").isNotNull())
+        .withColumn("bucket", _session_bucket())
+        .observe(written, F.collect_set("bucket").alias("buckets"))
         .withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket", "batch")
         .parquet(landed)
     )
-    touched = sessions.select("customer_id", "session").distinct()
-    buckets = [r.b for r in touched.select(_session_bucket().alias("b")).distinct().collect()]
-    if not buckets:
-        return
-    hits = (
+    return written.get.get("buckets") or []
+
+
+def _touched_hits(
+    spark: SparkSession, landed: str, buckets: list[int], batch_id: int, columns: Sequence[str]
+) -> DataFrame:
+    """All landed hits of the sessions that the batch touched: those whose last batch it is."""
+    last = F.max("batch").over(Window.partitionBy("customer_id", "session"))
+    return (
         spark.read.schema(f"{schemas.NAV_HITS}, bucket int, batch bigint")
         .parquet(landed)
-        .where(F.col("bucket").isin(buckets))
-        .join(touched, ["customer_id", "session"], "left_semi")
+        .where(F.col("bucket").isin(buckets) & F.col("customer_id").isNotNull())
+        .select(*columns, "batch")
+        .withColumn("_last", last)
+        .where(F.col("_last") == batch_id)
+        .select(*columns)
     )
+
+
+def _write_snapshot(
+    hits: DataFrame, compute: Callable[[DataFrame], DataFrame], result_ddl: str, folder: str
+) -> None:
+    """Write the results of the sessions in ``hits`` and a marker row for each session."""
     rows = compute(hits).withColumn("_marker", F.lit(False))
     names = schemas.column_names(result_ddl)
-    markers = touched.select(
+    markers = hits.select("customer_id", "session").distinct().select(
         "customer_id",
         "session",
         *[F.lit(None).cast(schemas.struct(result_ddl)[n].dataType).alias(n) for n in names],
@@ -187,7 +201,7 @@ def _recompute_sessions(
         rows.select("customer_id", "session", *names, "_marker")
         .unionByName(markers)
         .write.mode("overwrite")
-        .parquet(batch_folder(snapshots, batch_id))
+        .parquet(folder)
     )
 
 
@@ -196,11 +210,11 @@ def latest_session_results(spark: SparkSession, snapshots: str, result_ddl: str)
     snap = spark.read.schema(
         f"customer_id bigint, session string, {result_ddl}, _marker boolean, batch bigint"
     ).parquet(snapshots)
-    latest = snap.groupBy("customer_id", "session").agg(F.max("batch").alias("batch"))
+    latest = F.max("batch").over(Window.partitionBy("customer_id", "session"))
     return (
-        snap.join(latest, ["customer_id", "session", "batch"], "left_semi")
-        .where(~F.col("_marker"))
-        .drop("_marker", "batch")
+        snap.withColumn("_latest", latest)
+        .where((F.col("batch") == F.col("_latest")) & ~F.col("_marker"))
+        .drop("_marker", "batch", "_latest")
     )
 
 
